@@ -34,6 +34,7 @@ from blotter.operators.dimensions import (
     time_dimension,
 )
 from blotter.operators.facts import attach_key, number_facts
+from blotter.operators.versions import drop_repeat_deliveries
 from blotter.schema import IGNORED_COLUMNS
 from blotter.session import read_table
 
@@ -239,6 +240,15 @@ def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_ignored(_incidents(spark, data_dir))
 
 
+def incident_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident rows with exact repeat deliveries removed (one row per ``row_seq``).
+
+    Rows sharing a ``row_seq`` are whole-row copies of one delivery, so the
+    shuffle keys on that one column.
+    """
+    return drop_repeat_deliveries(_incidents(spark, data_dir), ["row_seq"])
+
+
 def in_calendar_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows kept by the calendar joins, with both day keys."""
     staged = stage(_incidents(spark, data_dir))

@@ -180,3 +180,5 @@ SELECT 'Dim_Location', d.Location_ID, count(*) FROM dim_location d
   JOIN staged s ON s.street IS NOT DISTINCT FROM d.LOCATION
   WHERE d.Location_ID NOT IN (SELECT Location_ID FROM fact WHERE Location_ID IS NOT NULL)
   GROUP BY 1, 2"""
+
+INCIDENT_EXACT_DEDUP_SQL = "SELECT DISTINCT * FROM incident_reports"
