@@ -15,6 +15,7 @@ from blotter.functions.clock import (
 )
 from blotter.functions.dates import (
     calendar_day_key,
+    calendar_day_key_of_text,
     date_part_columns,
     parse_incident_date,
     parse_incident_timestamp,
@@ -25,6 +26,7 @@ from blotter.functions.victims import age_band
 __all__ = [
     "age_band",
     "calendar_day_key",
+    "calendar_day_key_of_text",
     "clock_label",
     "date_part_columns",
     "day_part",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import (
     age_band as age_band_of,
-    calendar_day_key,
+    calendar_day_key_of_text,
     clock_label as clock_label_of,
     date_part_columns,
     day_part as day_part_of,
@@ -87,8 +87,8 @@ def date_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar day keys of both dates (null unless a midnight inside 2020-2023)."""
     return _incidents(spark, data_dir).select(
         "row_seq", "dr_no",
-        calendar_day_key(parse_incident_timestamp("date_rptd")).alias("Date_Rptd_ID"),
-        calendar_day_key(parse_incident_timestamp("date_occ")).alias("Date_Occ_ID"),
+        calendar_day_key_of_text("date_rptd").alias("Date_Rptd_ID"),
+        calendar_day_key_of_text("date_occ").alias("Date_Occ_ID"),
     )
 
 

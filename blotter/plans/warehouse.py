@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import (
     age_band,
-    calendar_day_key,
-    parse_incident_timestamp,
+    calendar_day_key_of_text,
     street_name,
     time_key,
 )
@@ -113,12 +112,8 @@ def stage(
     return incidents.select(
         F.col(order_col).cast("long").alias("_ord"),
         F.col("dr_no").alias("DR_NO"),
-        calendar_day_key(parse_incident_timestamp("date_rptd"), first_year, last_year).alias(
-            "Date_Rptd_ID"
-        ),
-        calendar_day_key(parse_incident_timestamp("date_occ"), first_year, last_year).alias(
-            "Date_Occ_ID"
-        ),
+        calendar_day_key_of_text("date_rptd", first_year, last_year).alias("Date_Rptd_ID"),
+        calendar_day_key_of_text("date_occ", first_year, last_year).alias("Date_Occ_ID"),
         time_key("time_occ").alias("Time_ID"),
         "area", "area_name", "rpt_dist_no",
         "crm_cd", "crm_cd_desc", "part_1_2",
