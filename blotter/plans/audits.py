@@ -9,11 +9,20 @@ and counted with two partial aggregations instead of one job per column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as _dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions import parse_incident_timestamp, street_name
-from blotter.functions.dates import DEFAULT_FIRST_YEAR, DEFAULT_LAST_YEAR, calendar_first_day
+from blotter.functions import street_name
+from blotter.functions.dates import (
+    DATE_FORMAT,
+    DEFAULT_FIRST_YEAR,
+    DEFAULT_LAST_YEAR,
+    INCIDENT_MIDNIGHT_PATTERN,
+    INCIDENT_TIMESTAMP_PATTERN,
+    calendar_first_day,
+)
 from blotter.operators.integrity import ForeignKey, integrity_report as run_integrity
 from blotter.operators.versions import current_incidents
 from blotter.plans.warehouse import TABLE_KEYS, Warehouse, build_warehouse
@@ -95,14 +104,14 @@ def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _missing_day_reason(text: F.Column, first_year: int, last_year: int) -> F.Column:
-    ts = parse_incident_timestamp(text)
-    day = F.to_date(ts)
+    """First reason a date text gets no calendar key, or null when it gets one."""
+    day = F.try_to_date(F.substring_index(text, " ", 1), DATE_FORMAT)
     return (
         F.when(text.isNull(), F.lit("null"))
-        .when(ts.isNull(), F.lit("unparseable"))
-        .when(ts != F.to_timestamp_ntz(day), F.lit("not_midnight"))
+        .when(~text.rlike(INCIDENT_TIMESTAMP_PATTERN) | day.isNull(), F.lit("unparseable"))
+        .when(~text.rlike(INCIDENT_MIDNIGHT_PATTERN), F.lit("not_midnight"))
         .when(day < F.lit(calendar_first_day(first_year)), F.lit("before_range"))
-        .when(day > F.make_date(F.lit(last_year), F.lit(12), F.lit(31)), F.lit("after_range"))
+        .when(day > F.lit(_dt.date(last_year, 12, 31)), F.lit("after_range"))
     )
 
 
@@ -130,8 +139,6 @@ def date_role_check(
 
 def area_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas spelled in more than one way, with the rows behind each spelling."""
-    from pyspark.sql import Window
-
     pairs = _incidents(spark, data_dir).groupBy("area", "area_name").agg(
         F.count(F.lit(1)).alias("rows")
     )

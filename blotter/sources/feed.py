@@ -25,13 +25,32 @@ FIELD_COUNT = len(SOURCE_HEADERS)
 
 # One CSV field: wholly quoted (a doubled quote inside stands for one) or
 # free of quotes and commas.  Possessive quantifiers keep matching linear.
-_FIELD = r'(?:"(?:[^"]|"")*+"|[^",]*+)'
-WELL_FORMED_PATTERN = r"^" + _FIELD + r"(?:," + _FIELD + r")*+\z"
-# Fields are extracted from "," + line so that every match consumes a comma.
-FIELD_PATTERN = r",(" + _FIELD + r")"
+_TEXT_FIELD = r'(?:"(?:[^"]|"")*+"|[^",]*+)'
+# Numeric fields: empty, or an integer / decimal, optionally wholly quoted.
+_INTEGER = r"-?[0-9]++"
+_DECIMAL = r"-?(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)"
+
+
+def _numeric_field(number: str) -> str:
+    return r'(?:"' + number + r'"|""|(?:' + number + r")?+)"
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
+
+def _field_pattern(name: str) -> str:
+    if name in LONG_COLUMNS:
+        return _numeric_field(_INTEGER)
+    if name in DOUBLE_COLUMNS:
+        return _numeric_field(_DECIMAL)
+    return _TEXT_FIELD
+
+
+# A good record in one pattern: exactly 28 well-formed fields, each numeric
+# field empty or a number.  Matching it is the only per-line test of the
+# common path, so filters on the line kind stay cheap when pushed down.
+RECORD_PATTERN = "^" + ",".join(_field_pattern(n) for n in SOURCE_COLUMNS) + r"\z"
+# Fields are extracted from "," + line so that every match consumes a comma.
+FIELD_PATTERN = r",(" + _TEXT_FIELD + r")"
+# Integers this long may not fit a long; only such lines get a typed check.
+LONG_DIGIT_RUN = r"[0-9]{19}"
 
 LINE_KINDS = ("blank", "header", "good", "bad")
 
@@ -55,46 +74,37 @@ def split_fields(text: Column) -> Column:
     return F.transform(raw, unquote)
 
 
-def _numbers_parse(fields: Column) -> Column:
-    checks = []
+def _longs_fit(text: Column) -> Column:
+    """Every integer field of a record-shaped line fits a long."""
+    fields = split_fields(text)
+    ok = F.lit(True)
     for i, name in enumerate(SOURCE_COLUMNS):
-        v = F.get(fields, F.lit(i))
         if name in LONG_COLUMNS:
-            ok = v.rlike(INTEGER_PATTERN) & v.try_cast("long").isNotNull()
-        elif name in DOUBLE_COLUMNS:
-            ok = v.rlike(DECIMAL_PATTERN)
-        else:
-            continue
-        checks.append(v.isNull() | ok)
-    out = checks[0]
-    for c in checks[1:]:
-        out = out & c
-    return out
+            v = F.get(fields, F.lit(i))
+            ok = ok & (v.isNull() | v.try_cast("long").isNotNull())
+    return ok
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``_text`` (cleaned line), ``_fields`` and ``_kind`` to feed lines."""
-    text = clean_line(F.col("line"), F.col("line_no"))
-    staged = lines.withColumn("_text", text)
-    well_formed = F.col("_text").rlike(WELL_FORMED_PATTERN)
-    fields = F.when(well_formed, split_fields(F.col("_text")))
-    staged = staged.withColumn("_fields", fields)
-    good = (
-        F.col("_fields").isNotNull()
-        & (F.size("_fields") == FIELD_COUNT)
-        & _numbers_parse(F.col("_fields"))
-    )
+    """Add ``_text`` (the cleaned line) and ``_kind`` (blank, header, good, bad) to feed lines."""
+    text = F.col("_text")
+    good = text.rlike(RECORD_PATTERN) & (~text.rlike(LONG_DIGIT_RUN) | _longs_fit(text))
     kind = (
-        F.when(F.col("_text") == "", F.lit("blank"))
-        .when(F.col("_text") == HEADER_LINE, F.lit("header"))
+        F.when(text == "", F.lit("blank"))
+        .when(text == HEADER_LINE, F.lit("header"))
         .when(good, F.lit("good"))
         .otherwise(F.lit("bad"))
     )
-    return staged.withColumn("_kind", kind)
+    return lines.withColumn("_text", clean_line(F.col("line"), F.col("line_no"))).withColumn(
+        "_kind", kind
+    )
 
 
 def typed_records(classified: DataFrame) -> DataFrame:
     """Good lines as typed records: file_name, line_no and the 28 fields under incident names."""
+    good = classified.where(F.col("_kind") == "good").withColumn(
+        "_fields", split_fields(F.col("_text"))
+    )
     values = []
     for i, name in enumerate(SOURCE_COLUMNS):
         v = F.get(F.col("_fields"), F.lit(i))
@@ -103,7 +113,7 @@ def typed_records(classified: DataFrame) -> DataFrame:
         elif name in DOUBLE_COLUMNS:
             v = v.try_cast("double")
         values.append(v.alias(name))
-    return classified.where(F.col("_kind") == "good").select("file_name", "line_no", *values)
+    return good.select("file_name", "line_no", *values)
 
 
 def quarantined_lines(classified: DataFrame) -> DataFrame:
