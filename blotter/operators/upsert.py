@@ -1,12 +1,13 @@
 """Keyed Parquet tables updated by merge (upsert) without rewriting the whole table.
 
-Rows are hash-partitioned by key into a fixed number of bucket folders.  A
-merge reads only the buckets its batch touches, resolves each key from the
-stored rows plus the batch, checkpoints the result (so the write never reads
-the folders it replaces) and overwrites just those buckets with Spark's
-dynamic partition overwrite.  Resolution is a pure function of the rows seen
-(for example, latest version wins), so re-applying a batch, or applying
-batches in another order, leaves the same table.
+Rows live in partition folders: hash buckets of the key by default, or any
+column the caller derives (an arrival day, a bucket of a parent key).  A
+merge reads only the partitions its batch touches, resolves each key from
+the stored rows plus the batch, checkpoints the result (so the write never
+reads the folders it replaces) and overwrites just those partitions with
+Spark's dynamic partition overwrite.  Resolution is a pure function of the
+rows seen (for example, latest version wins), so re-applying a batch, or
+applying batches in another order, leaves the same table.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from pyspark.sql import types as T
 
 from blotter.session import materialize
 
-BUCKET_COL = "_bucket"
+PART_COL = "_part"
+INCOMING_COL = "_incoming"
 
 
 def bucket_of(key_cols: list[str], buckets: int) -> Column:
@@ -27,18 +29,18 @@ def bucket_of(key_cols: list[str], buckets: int) -> Column:
     return F.pmod(F.hash(*[F.col(c) for c in key_cols]), F.lit(buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_has_partitions(spark: SparkSession, path: str) -> bool:
+    """True once at least one partition folder has been committed below ``path``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return False
-    # A table exists once at least one bucket folder has been committed.
-    return any(st.getPath().getName().startswith(BUCKET_COL + "=") for st in fs.listStatus(hpath))
+    return any(st.getPath().getName().startswith(PART_COL + "=") for st in fs.listStatus(hpath))
 
 
 class KeyedTable:
-    """A Parquet table holding one resolved row per key, stored in hash buckets."""
+    """A Parquet table holding one resolved row per key, stored in partitions."""
 
     def __init__(
         self,
@@ -47,42 +49,60 @@ class KeyedTable:
         key: list[str],
         schema: T.StructType,
         buckets: int = 64,
+        partition_by: Callable[[], Column] | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
         self.schema = schema
         self.buckets = buckets
+        self._partition_by = partition_by or (lambda: bucket_of(self.key, self.buckets))
+
+    def partition_value(self) -> Column:
+        return self._partition_by()
 
     def exists(self) -> bool:
-        return _exists(self.spark, self.path)
+        return path_has_partitions(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        """The stored rows (empty before the first merge), without the bucket column."""
+    def read(self, with_partition: bool = False) -> DataFrame:
+        """The stored rows (empty before the first write)."""
+        cols = self.schema.fieldNames() + ([PART_COL] if with_partition else [])
         if not self.exists():
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.parquet(self.path).select(*self.schema.fieldNames())
-
-    def merge(self, batch: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Merge ``batch`` rows: ``resolve`` maps stored-plus-new rows to one row per key."""
-        cols = self.schema.fieldNames()
-        incoming = batch.select(*cols).withColumn(BUCKET_COL, bucket_of(self.key, self.buckets))
-        if self.exists():
-            stored = self.spark.read.parquet(self.path)
-            touched = incoming.select(BUCKET_COL).distinct()
-            # Bucket folders are partitions: the semi join prunes untouched ones at runtime.
-            stored = stored.join(F.broadcast(touched), BUCKET_COL, "left_semi")
-            combined = stored.select(*cols, BUCKET_COL).unionByName(incoming)
-        else:
-            combined = incoming
-        resolved = resolve(combined)
-        if BUCKET_COL not in resolved.columns:
-            resolved = resolved.withColumn(BUCKET_COL, bucket_of(self.key, self.buckets))
-        resolved = materialize(resolved.select(*cols, BUCKET_COL))
+            empty = self.spark.createDataFrame([], self.schema)
+            return empty.withColumn(PART_COL, self.partition_value()).select(*cols)
+        return self.spark.read.parquet(self.path).select(*cols)
+
+    def read_partitions(self, touched: DataFrame) -> DataFrame:
+        """Stored rows of the partitions listed in ``touched`` (one ``_part`` column)."""
+        stored = self.read(with_partition=True)
+        # Partition folders are pruned at runtime by the semi join.
+        return stored.join(F.broadcast(touched), PART_COL, "left_semi")
+
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions present in ``rows`` (which carries ``_part``) with them."""
+        ready = materialize(rows.select(*self.schema.fieldNames(), PART_COL))
         (
-            resolved.repartition(BUCKET_COL)
+            ready.repartition(PART_COL)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET_COL)
+            .partitionBy(PART_COL)
             .parquet(self.path)
         )
+
+    def merge(self, batch: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Merge ``batch``: ``resolve`` maps stored-plus-new rows to one row per key.
+
+        Rows reach ``resolve`` with an ``INCOMING_COL`` flag (true for batch
+        rows) for resolutions where the batch wins.  Returns the distinct
+        partitions touched (a small DataFrame).
+        """
+        cols = self.schema.fieldNames()
+        incoming = batch.select(*cols).withColumn(PART_COL, self.partition_value())
+        touched = incoming.select(PART_COL).distinct()
+        stored = self.read_partitions(touched).withColumn(INCOMING_COL, F.lit(False))
+        combined = stored.unionByName(incoming.withColumn(INCOMING_COL, F.lit(True)))
+        resolved = resolve(combined)
+        if PART_COL not in resolved.columns:
+            resolved = resolved.withColumn(PART_COL, self.partition_value())
+        self.overwrite_partitions(resolved)
+        return touched
