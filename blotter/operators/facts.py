@@ -1,4 +1,4 @@
-"""Fact assembly: resolve dimension keys for staged records and number the facts."""
+"""Fact assembly: resolve dimension keys for staged records."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.dimensions import DimensionSpec
-from blotter.operators.numbering import Bucketing, sequential_ids
 
 # Dimensions up to this many members are broadcast to the fact rows; larger
 # ones are joined by shuffle, where adaptive execution splits skewed keys.
@@ -43,9 +42,3 @@ def attach_key(
     joined = facts.join(lookup, cond, "left")
     return joined.drop(*[f"_m_{a}" for a in spec.match_columns])
 
-
-def number_facts(
-    facts: DataFrame, order_by: list[str], id_col: str, bucketing: Bucketing
-) -> DataFrame:
-    """Number fact rows 1..N without gaps in ``order_by`` order (first column numeric)."""
-    return sequential_ids(facts, list(order_by), id_col, bucketing)

@@ -65,34 +65,51 @@ def bucketing_for(df: DataFrame, order_col: str, min_buckets: int = 1) -> Bucket
     return Bucketing.for_range(row["lo"], row["hi"], row["n"], min_buckets)
 
 
-def sequential_ids(
+def weighted_positions(
     df: DataFrame,
     order_by: list[Column | str],
-    id_col: str,
+    weight: Column | str,
+    position_col: str,
     bucketing: Bucketing,
     bucket_source: Column | str | None = None,
     group_by: tuple[str, ...] = (),
+    shared_ties: bool = False,
 ) -> DataFrame:
-    """Add ``id_col`` numbering rows 1..N without gaps in ``order_by`` order.
-
-    ``bucket_source`` is the numeric column whose value ranges define buckets
-    (the first ``order_by`` column by default); ordering by it must agree with
-    ``order_by``.  With ``group_by`` the numbering restarts in each group.
-    Rows tied on every ``order_by`` column get distinct ids in arbitrary
-    order, so callers order by enough columns to make ties identical rows.
+    """Add ``position_col``: the total ``weight`` of all rows before each row in ``order_by`` order.
+
+    With a weight of 1 this is a 0-based row number; with a weight of "facts
+    this row expands into" it is the number of facts before the row.  Rows
+    tied on every ``order_by`` column take distinct positions in arbitrary
+    order, unless ``shared_ties``: then tied rows all get the position of the
+    first of them, plus ``_ties`` (how many are tied) and ``_tie_index``
+    (0-based, arbitrary among them).  See ``sequential_ids`` for the bucketing.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
     src = bucket_source if bucket_source is not None else order_cols[0]
     src = F.col(src) if isinstance(src, str) else src
+    w = F.col(weight) if isinstance(weight, str) else weight
     groups = list(group_by)
 
-    bucketed = df.withColumn("_bucket", bucketing.bucket_of(src))
-    within = Window.partitionBy(*groups, "_bucket").orderBy(*order_cols)
-    numbered = bucketed.withColumn("_rn", F.row_number().over(within))
-
-    # Per-bucket sizes come from the numbered rows, which are already
+    bucketed = df.withColumn("_bucket", bucketing.bucket_of(src)).withColumn("_w", w.cast("long"))
+    ordered = Window.partitionBy(*groups, "_bucket").orderBy(*order_cols)
+    if shared_ties:
+        # The default frame of an ordered window includes the row's peers.
+        peers = Window.partitionBy(*groups, "_bucket", *order_cols)
+        within = bucketed.select(
+            "*",
+            F.sum("_w").over(ordered).alias("_run"),
+            F.sum("_w").over(peers).alias("_own"),
+            F.count(F.lit(1)).over(peers).alias("_ties"),
+            (F.row_number().over(peers.orderBy(*order_cols)) - 1).alias("_tie_index"),
+        )
+    else:
+        earlier = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        # Inclusive running total; the row's own weight is subtracted below.
+        within = bucketed.withColumn("_run", F.sum("_w").over(earlier)).withColumn("_own", F.col("_w"))
+
+    # Bucket totals come from the windowed rows, which are already
     # partitioned by bucket: no extra pass over the input is planned.
-    sizes = numbered.groupBy(*groups, "_bucket").agg(F.max("_rn").alias("_size"))
+    sizes = within.groupBy(*groups, "_bucket").agg(F.max("_run").alias("_size"))
     before = (
         Window.partitionBy(*groups)
         .orderBy("_bucket")
@@ -102,7 +119,29 @@ def sequential_ids(
         *groups, "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
     )
     return (
-        numbered.join(F.broadcast(offsets), [*groups, "_bucket"])
-        .withColumn(id_col, (F.col("_offset") + F.col("_rn")).cast("long"))
-        .drop("_bucket", "_rn", "_offset")
+        within.join(F.broadcast(offsets), [*groups, "_bucket"])
+        .withColumn(position_col, (F.col("_offset") + F.col("_run") - F.col("_own")).cast("long"))
+        .drop("_bucket", "_w", "_run", "_own", "_offset")
+    )
+
+
+def sequential_ids(
+    df: DataFrame,
+    order_by: list[Column | str],
+    id_col: str,
+    bucketing: Bucketing,
+    bucket_source: Column | str | None = None,
+    group_by: tuple[str, ...] = (),
+) -> DataFrame:
+    """Add ``id_col`` numbering rows 1..N without gaps in ``order_by`` order.
+
+    ``bucket_source`` is the numeric column whose value ranges define buckets
+    (the first ``order_by`` column by default); ordering by it must agree with
+    ``order_by``.  With ``group_by`` the numbering restarts in each group.
+    Rows tied on every ``order_by`` column get distinct ids in arbitrary
+    order, so callers order by enough columns to make ties identical rows.
+    """
+    positioned = weighted_positions(
+        df, order_by, F.lit(1), "_pos", bucketing, bucket_source, group_by
     )
+    return positioned.withColumn(id_col, F.col("_pos") + F.lit(1)).drop("_pos")

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import (
@@ -32,7 +32,8 @@ from blotter.operators.dimensions import (
     extract_dimensions,
     time_dimension,
 )
-from blotter.operators.facts import attach_key, number_facts
+from blotter.operators.facts import attach_key, sized_broadcast
+from blotter.operators.numbering import weighted_positions
 from blotter.operators.versions import drop_repeat_deliveries
 from blotter.schema import IGNORED_COLUMNS
 from blotter.session import read_table
@@ -69,6 +70,9 @@ LOCATION = DimensionSpec("Dim_Location", "Location_ID", ("street",), ("LOCATION"
 
 # Extracted dimensions in the order the fact joins them.
 EXTRACTED = (AREA, VICTIM, PREMISES, WEAPON, STATUS, LOCATION, CRIME)
+# Matched on every attribute: exactly one member per record.
+FULL_MATCH = (AREA, VICTIM, LOCATION)
+# Matched on the code alone, in Fact_ID order after input order.
 CODE_ONLY = (PREMISES, WEAPON, STATUS, CRIME)
 
 FACT_COLUMNS = (
@@ -130,14 +134,51 @@ def in_calendar(staged: DataFrame) -> DataFrame:
     return staged.where(F.col("Date_Rptd_ID").isNotNull() & F.col("Date_Occ_ID").isNotNull())
 
 
-def assemble_fact(staged: DataFrame, dims: ExtractedDimensions, specs=EXTRACTED) -> DataFrame:
-    """The incident fact: one row per kept record and matching members."""
-    facts = in_calendar(staged)
-    for spec in specs:
-        facts = attach_key(facts, dims[spec.table], spec, dims.member_counts[spec.table])
-    facts = facts.select("_ord", *[c for c in FACT_COLUMNS if c != "Fact_ID"])
-    numbered = number_facts(facts, list(FACT_ORDER), "Fact_ID", dims.bucketing)
-    return numbered.select(*FACT_COLUMNS)
+def _ranked_members(dim: DataFrame, spec: DimensionSpec, i: int) -> DataFrame:
+    """Members of a code-only dimension with their rank (0-based, by id) and count per code."""
+    code = dict(zip(spec.attributes, spec.names))[spec.match_columns[0]]
+    per_code = Window.partitionBy(f"_c{i}")
+    return dim.select(F.col(code).alias(f"_c{i}"), spec.key).select(
+        f"_c{i}", spec.key,
+        (F.row_number().over(per_code.orderBy(spec.key)) - 1).alias(f"_r{i}"),
+        F.count(F.lit(1)).over(per_code).alias(f"_n{i}"),
+    )
+
+
+def assemble_fact(staged: DataFrame, dims: ExtractedDimensions) -> DataFrame:
+    """The incident fact: one row per kept record and combination of matching code members.
+
+    Kept rows are numbered before they fan out: each row's fact count is the
+    product of its codes' member counts, a running total of those counts in
+    input order gives the facts before the row, and a fact's rank within its
+    row is the mixed-radix number of its members' ranks within their codes.
+    So the shuffle that orders facts moves the narrow kept rows, not the
+    wider fanned-out facts, and the fan-out joins run after it.
+    """
+    kept = in_calendar(staged)
+    for spec in FULL_MATCH:
+        kept = attach_key(kept, dims[spec.table], spec, dims.member_counts[spec.table])
+    ranked, fan = [], F.lit(1).cast("long")
+    for i, spec in enumerate(CODE_ONLY):
+        members = _ranked_members(dims[spec.table], spec, i)
+        counts = sized_broadcast(
+            members.select(f"_c{i}", f"_n{i}").distinct(), dims.member_counts[spec.table]
+        )
+        code = spec.match_columns[0]
+        kept = kept.join(counts, kept[code].eqNullSafe(counts[f"_c{i}"]), "left").drop(f"_c{i}")
+        fan = fan * F.col(f"_n{i}")
+        ranked.append((spec, code, members.select(f"_c{i}", spec.key, f"_r{i}")))
+    # Exact repeats share an order value; their facts interleave by combination.
+    positioned = weighted_positions(kept, ["_ord"], fan, "_before", dims.bucketing, shared_ties=True)
+    combo = F.lit(0).cast("long")
+    for i, (spec, code, members) in enumerate(ranked):
+        lookup = sized_broadcast(members, dims.member_counts[spec.table])
+        positioned = positioned.join(
+            lookup, positioned[code].eqNullSafe(lookup[f"_c{i}"]), "left"
+        ).drop(f"_c{i}")
+        combo = combo * F.col(f"_n{i}") + F.col(f"_r{i}")
+    fact_id = F.col("_before") + combo * F.col("_ties") + F.col("_tie_index") + F.lit(1)
+    return positioned.withColumn("Fact_ID", fact_id).select(*FACT_COLUMNS)
 
 
 @dataclass

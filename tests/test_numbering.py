@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from blotter.operators.numbering import Bucketing, sequential_ids
+from blotter.operators.numbering import Bucketing, sequential_ids, weighted_positions
 
 
 def test_ids_follow_order_without_gaps(spark):
@@ -37,3 +37,31 @@ def test_bucket_bounds():
     assert b.buckets == 1
     b = Bucketing.for_range(0, 10**12, 10**9)
     assert b.buckets <= 1 << 18
+
+
+def test_weighted_positions_count_weight_before_each_row(spark):
+    rows = [(o, o % 4) for o in range(200)]
+    df = spark.createDataFrame(rows, "o long, w long").repartition(7)
+    b = Bucketing.for_range(0, 199, 200, min_buckets=6)
+    got = {r.o: r.pos for r in weighted_positions(df, ["o"], "w", "pos", b).collect()}
+    total = 0
+    for o, w in rows:
+        assert got[o] == total
+        total += w
+
+
+def test_shared_ties_give_tied_rows_one_position(spark):
+    # Order value 5 appears three times, 9 twice; the rest once.
+    rows = [(o, 2) for o in [1, 5, 5, 5, 7, 9, 9, 12]]
+    df = spark.createDataFrame(rows, "o long, w long").repartition(3)
+    b = Bucketing.for_range(1, 12, len(rows), min_buckets=4)
+    out = weighted_positions(df, ["o"], "w", "pos", b, shared_ties=True).collect()
+    by_order = {}
+    for r in out:
+        by_order.setdefault(r.o, []).append((r.pos, r._ties, r._tie_index))
+    assert {p for p, _, _ in by_order[5]} == {2}
+    assert sorted(t for _, _, t in by_order[5]) == [0, 1, 2]
+    assert all(n == 3 for _, n, _ in by_order[5])
+    assert {p for p, _, _ in by_order[7]} == {8}
+    assert {p for p, _, _ in by_order[9]} == {10}
+    assert {p for p, _, _ in by_order[12]} == {14}
