@@ -219,7 +219,8 @@ def duplicate_report_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         keyed.groupBy("date_occ", "time_occ", "crm_cd", "location")
-        .agg(F.count_distinct("dr_no").alias("incidents"), F.sort_array(F.collect_set("dr_no")).alias("dr_nos"))
+        # One current row per incident number, so plain counts are distinct counts.
+        .agg(F.count(F.lit(1)).alias("incidents"), F.sort_array(F.collect_list("dr_no")).alias("dr_nos"))
         .where(F.col("incidents") >= 2)
     )
 
