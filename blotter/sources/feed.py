@@ -15,10 +15,12 @@ JVM on each partition with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.operators.facts import sized_broadcast
 from blotter.schema import DOUBLE_COLUMNS, LONG_COLUMNS, SOURCE_COLUMNS, SOURCE_HEADERS
+from blotter.session import materialize
 
 HEADER_LINE = ",".join(SOURCE_HEADERS)
 FIELD_COUNT = len(SOURCE_HEADERS)
@@ -85,6 +87,51 @@ def _longs_fit(text: Column) -> Column:
     return ok
 
 
+def read_feed_files(spark: SparkSession, path: str, max_broadcast_splits: int = 2_000_000) -> DataFrame:
+    """Delivered CSV files under ``path`` as feed lines: file_path, file_name, line_no (from 1), line.
+
+    Files are read as text split only at "\\n", so a carriage return stays on
+    its line for ``clean_line`` to drop.  Large files are split across tasks,
+    and lines are numbered without moving them: within a split, a line's
+    number is its position in the task's read order; each split is offset
+    by the line counts of the file's earlier splits, taken from a table of
+    one row per split (small, and broadcast only when its measured size
+    allows).
+    """
+    raw = (
+        spark.read.option("lineSep", "\n")
+        .text(path)
+        .select(
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            # Rows of one split are read in file order by one task, so these
+            # ids are consecutive within a split and the same on a re-read.
+            F.monotonically_increasing_id().alias("_pos"),
+            F.col("value").alias("line"),
+        )
+    )
+    splits = raw.groupBy("file_path", "_block").agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_lines")
+    )
+    earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = materialize(
+        splits.select(
+            "file_path", "_block", "_first",
+            F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"),
+        )
+    )
+    offsets = sized_broadcast(offsets, offsets.count(), max_broadcast_splits)
+    return raw.join(offsets, ["file_path", "_block"]).select(
+        "file_path",
+        "file_name",
+        (F.col("_before") + F.col("_pos") - F.col("_first") + F.lit(1)).alias("line_no"),
+        "line",
+    )
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``_text`` (the cleaned line) and ``_kind`` (blank, header, good, bad) to feed lines."""
     text = F.col("_text")

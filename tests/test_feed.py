@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from blotter.plans import loading
-from blotter.sources.feed import HEADER_LINE, classify_lines, file_summary, typed_records
+from blotter.sources.feed import HEADER_LINE, classify_lines, file_summary, read_feed_files, typed_records
 from feed_rules import classify
 
 
@@ -86,3 +86,38 @@ def test_ingest_and_quarantine_partition_lines(spark, mid_dir):
     keys_bad = {(r.file_name, r.line_no) for r in bad.select("file_name", "line_no").collect()}
     assert not keys_good & keys_bad
     assert len(records.columns) == 30
+
+
+def test_read_files_numbers_lines_across_splits(spark, scratch_dir):
+    # Made-up files: one large enough to be read in many splits, with CRLF
+    # endings, blank lines, a byte-order mark and no final newline.
+    big = [HEADER_LINE] + [GOOD.replace("191316224", str(300000000 + i)) for i in range(3000)]
+    big[17], big[900] = "", GOOD[:40]
+    files = {
+        "incidents_20200101_000001.csv": ("\ufeff" + "\r\n".join(big) + "\r\n").encode("utf-8"),
+        "incidents_20200102_000002.csv": (GOOD + "\n\n" + GOOD).encode("utf-8"),
+    }
+    os.makedirs(f"{scratch_dir}/landing")
+    for name, data in files.items():
+        with open(f"{scratch_dir}/landing/{name}", "wb") as fh:
+            fh.write(data)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        lines = read_feed_files(spark, f"{scratch_dir}/landing")
+        got = {(r.file_name, r.line_no): r.line for r in lines.collect()}
+        parts = lines.rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert parts > 1
+    expected = {}
+    for name, data in files.items():
+        text = data.decode("utf-8").removeprefix("\ufeff")
+        for n, line in enumerate(text.split("\n")[: text.count("\n") + (not text.endswith("\n"))], 1):
+            expected[(name, n)] = line
+    assert got == expected
+    kinds = _check(spark, [(f, n, t) for (f, n), t in got.items()])
+    assert kinds[("incidents_20200101_000001.csv", 1)] == "header"
+    assert kinds[("incidents_20200101_000001.csv", 18)] == "blank"
+    assert kinds[("incidents_20200101_000001.csv", 901)] == "bad"
+    assert kinds[("incidents_20200102_000002.csv", 3)] == "good"
