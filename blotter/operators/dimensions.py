@@ -64,7 +64,7 @@ class ExtractedDimensions:
         return self.tables[table]
 
 
-def _grouping_id(all_cols: list[str], present: tuple[str, ...]) -> int:
+def grouping_set_id(all_cols: list[str], present: tuple[str, ...]) -> int:
     """Value of ``grouping_id()`` for a grouping set (bit set = column absent)."""
     gid = 0
     for col in all_cols:
@@ -92,8 +92,8 @@ def extract_dimensions(
             if a in all_cols:
                 raise ValueError(f"attribute {a} used by two dimensions")
             all_cols.append(a)
-    gids = {spec.table: _grouping_id(all_cols, spec.attributes) for spec in specs}
-    total_gid = _grouping_id(all_cols, ())
+    gids = {spec.table: grouping_set_id(all_cols, spec.attributes) for spec in specs}
+    total_gid = grouping_set_id(all_cols, ())
 
     sets = [[F.col(a) for a in spec.attributes] for spec in specs] + [[]]
     grouped = staged.groupingSets(sets, *all_cols).agg(

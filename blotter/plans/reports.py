@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from blotter.functions import age_band, parse_incident_date, street_name
 from blotter.functions.dates import DEFAULT_FIRST_YEAR, DEFAULT_LAST_YEAR
-from blotter.operators.dimensions import date_dimension, time_dimension
+from blotter.operators.dimensions import date_dimension, extract_dimensions, time_dimension
 from blotter.operators.versions import current_incidents, drop_repeat_deliveries
 from blotter.plans.status import present_status, distinct_updates
-from blotter.plans.warehouse import build_warehouse
+from blotter.plans.warehouse import CODE_ONLY, fact_weights, stage
 from blotter.session import read_table
 
 # Report delays above this many days count as late.
@@ -105,29 +105,35 @@ def crime_type_trend(
     )
 
 
-def _fact_with_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = build_warehouse(read_table(spark, data_dir, "incident_reports"))
+def _fact_weights_with_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept incident rows with their fact count (``facts``) and occurrence-day attributes.
+
+    Summing ``facts`` counts fact rows exactly, fan-out and repeats included,
+    without assembling and numbering the fact itself.
+    """
+    staged = stage(read_table(spark, data_dir, "incident_reports"))
+    rows = fact_weights(staged, extract_dimensions(staged, list(CODE_ONLY)))
     # The calendar has a fixed 1,461 rows, so it is always broadcast.
-    return wh["Fact_Incidents"].join(
+    return rows.join(
         F.broadcast(date_dimension(spark)), F.col("Date_Occ_ID") == F.col("Date_ID")
     )
 
 
 def weekday_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts and distinct incidents per weekday and hour of occurrence, with the day part."""
-    facts = _fact_with_calendar(spark, data_dir).join(
+    rows = _fact_weights_with_calendar(spark, data_dir).join(
         F.broadcast(time_dimension(spark)), "Time_ID"
     )
-    return facts.groupBy("Weekday", "Hour", "Time_Of_Day").agg(
-        F.count(F.lit(1)).alias("facts"), F.count_distinct("DR_NO").alias("incidents")
+    return rows.groupBy("Weekday", "Hour", "Time_Of_Day").agg(
+        F.sum("facts").alias("facts"), F.count_distinct("DR_NO").alias("incidents")
     )
 
 
 def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact counts by year, quarter and month with quarter, year and grand subtotals."""
-    facts = _fact_with_calendar(spark, data_dir)
-    return facts.rollup("Year", "Quarter", "Month").agg(
-        F.count(F.lit(1)).alias("facts"), F.count_distinct("DR_NO").alias("incidents")
+    rows = _fact_weights_with_calendar(spark, data_dir)
+    return rows.rollup("Year", "Quarter", "Month").agg(
+        F.sum("facts").alias("facts"), F.count_distinct("DR_NO").alias("incidents")
     )
 
 

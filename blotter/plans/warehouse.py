@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import (
@@ -30,6 +30,7 @@ from blotter.operators.dimensions import (
     ExtractedDimensions,
     date_dimension,
     extract_dimensions,
+    grouping_set_id,
     time_dimension,
 )
 from blotter.operators.facts import attach_key, sized_broadcast
@@ -135,16 +136,51 @@ def in_calendar(staged: DataFrame) -> DataFrame:
 
 
 def _ranked_members(dim: DataFrame, spec: DimensionSpec, i: int) -> DataFrame:
-    """Members of a code-only dimension with their rank (0-based, by id) and count per code."""
+    """Members of a code-only dimension with their rank (0-based, by id) within their code."""
     code = dict(zip(spec.attributes, spec.names))[spec.match_columns[0]]
-    per_code = Window.partitionBy(f"_c{i}")
+    per_code = Window.partitionBy(f"_c{i}").orderBy(spec.key)
     return dim.select(F.col(code).alias(f"_c{i}"), spec.key).select(
-        f"_c{i}", spec.key,
-        (F.row_number().over(per_code.orderBy(spec.key)) - 1).alias(f"_r{i}"),
-        F.count(F.lit(1)).over(per_code).alias(f"_n{i}"),
+        f"_c{i}", spec.key, (F.row_number().over(per_code) - 1).alias(f"_r{i}"),
     )
 
 
+def _code_member_counts(dim: DataFrame, spec: DimensionSpec, i: int) -> DataFrame:
+    """Members per code of a code-only dimension (nulls form one code)."""
+    code = dict(zip(spec.attributes, spec.names))[spec.match_columns[0]]
+    return dim.groupBy(F.col(code).alias(f"_c{i}")).agg(F.count(F.lit(1)).alias(f"_n{i}"))
+
+
+def _with_fanout(kept: DataFrame, dims: ExtractedDimensions) -> tuple[DataFrame, Column]:
+    """Attach each code-only dimension's member count for the row's code.
+
+    Returns the rows with ``_n0``..``_n3`` and the expression of the row's
+    fact count, the product of those counts.  Every code of a kept row has at
+    least one member (dimensions are extracted from all rows), so the count
+    is never zero.  The count tables have one row per distinct code and are
+    broadcast under the same measured bound as the dimensions.
+    """
+    fan = F.lit(1).cast("long")
+    for i, spec in enumerate(CODE_ONLY):
+        counts = sized_broadcast(
+            _code_member_counts(dims[spec.table], spec, i), dims.member_counts[spec.table]
+        )
+        code = spec.match_columns[0]
+        kept = kept.join(counts, kept[code].eqNullSafe(counts[f"_c{i}"]), "left").drop(f"_c{i}")
+        fan = fan * F.col(f"_n{i}")
+    return kept, fan
+
+
+def fact_weights(staged: DataFrame, dims: ExtractedDimensions) -> DataFrame:
+    """Kept rows with ``facts``: how many fact rows each one expands into.
+
+    Counting facts from these weights gives the same totals as counting the
+    assembled fact, without numbering facts (a shuffle of every kept row) or
+    repeating rows per member.  ``dims`` must hold the code-only dimensions.
+    """
+    kept, fan = _with_fanout(in_calendar(staged), dims)
+    return kept.withColumn("facts", fan).drop(*[f"_n{i}" for i in range(len(CODE_ONLY))])
+
+
 def assemble_fact(staged: DataFrame, dims: ExtractedDimensions) -> DataFrame:
     """The incident fact: one row per kept record and combination of matching code members.
 
@@ -158,16 +194,11 @@ def assemble_fact(staged: DataFrame, dims: ExtractedDimensions) -> DataFrame:
     kept = in_calendar(staged)
     for spec in FULL_MATCH:
         kept = attach_key(kept, dims[spec.table], spec, dims.member_counts[spec.table])
-    ranked, fan = [], F.lit(1).cast("long")
-    for i, spec in enumerate(CODE_ONLY):
-        members = _ranked_members(dims[spec.table], spec, i)
-        counts = sized_broadcast(
-            members.select(f"_c{i}", f"_n{i}").distinct(), dims.member_counts[spec.table]
-        )
-        code = spec.match_columns[0]
-        kept = kept.join(counts, kept[code].eqNullSafe(counts[f"_c{i}"]), "left").drop(f"_c{i}")
-        fan = fan * F.col(f"_n{i}")
-        ranked.append((spec, code, members.select(f"_c{i}", spec.key, f"_r{i}")))
+    kept, fan = _with_fanout(kept, dims)
+    ranked = [
+        (spec, spec.match_columns[0], _ranked_members(dims[spec.table], spec, i))
+        for i, spec in enumerate(CODE_ONLY)
+    ]
     # Exact repeats share an order value; their facts interleave by combination.
     positioned = weighted_positions(kept, ["_ord"], fan, "_before", dims.bucketing, shared_ties=True)
     combo = F.lit(0).cast("long")
@@ -332,18 +363,37 @@ def fact_fanout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unused_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Members of the extracted dimensions that no fact row uses."""
-    wh = build_warehouse(_incidents(spark, data_dir))
-    # One pass over the fact emits (dimension, member) pairs for all seven keys.
-    pairs = F.array(*[
-        F.struct(F.lit(spec.table).alias("dimension"), F.col(spec.key).alias("member_id"))
-        for spec in EXTRACTED
-    ])
-    used = (
-        wh["Fact_Incidents"].select(F.inline(pairs))
-        .where(F.col("member_id").isNotNull())
-        .distinct()
-    )
-    return wh.dimensions.members.join(used, ["dimension", "member_id"], "left_anti").select(
+    """Members of the extracted dimensions that no fact row uses.
+
+    A fact row carries a full-match member when a kept row holds the
+    member's whole tuple, and every member of a code-only dimension whose
+    code a kept row holds.  So the used members follow from the distinct
+    match values of the kept rows, found by one grouping-sets aggregate,
+    without assembling the fact.
+    """
+    staged = stage(_incidents(spark, data_dir))
+    dims = extract_dimensions(staged, list(EXTRACTED))
+    match_cols = [a for spec in EXTRACTED for a in spec.match_columns]
+    held = in_calendar(staged).groupingSets(
+        [[F.col(a) for a in spec.match_columns] for spec in EXTRACTED], *match_cols
+    ).agg(F.grouping_id().alias("_gid"))
+    unused = None
+    for spec in EXTRACTED:
+        renamed = dict(zip(spec.attributes, spec.names))
+        values = held.where(F.col("_gid") == grouping_set_id(match_cols, spec.match_columns)).select(
+            *[F.col(a).alias(f"_h_{a}") for a in spec.match_columns]
+        )
+        # Never more distinct values than the dimension has members.
+        values = sized_broadcast(values, dims.member_counts[spec.table])
+        dim = dims[spec.table]
+        cond = None
+        for a in spec.match_columns:
+            term = dim[renamed[a]].eqNullSafe(values[f"_h_{a}"])
+            cond = term if cond is None else cond & term
+        ids = dim.join(values, cond, "left_anti").select(
+            F.lit(spec.table).alias("dimension"), F.col(spec.key).alias("member_id")
+        )
+        unused = ids if unused is None else unused.unionByName(ids)
+    return dims.members.join(unused, ["dimension", "member_id"]).select(
         "dimension", "member_id", "rows"
     )

@@ -26,13 +26,12 @@ def test_matches_reference_sql(spark, mid_dir, module, name):
     assert_same(df, sql, mid_dir)
 
 
-@pytest.mark.parametrize("name", ["fact_incidents", "dim_location", "date_role_check"])
-def test_odd_rows_match(spark, data_root, name):
+@pytest.mark.parametrize("module, name", sorted(_cases()))
+def test_odd_rows_match(spark, data_root, module, name):
     """The small copy with nulls, repeated rows and repeated keys."""
     odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd-rows copy next to the scale folders")
-    module = "audits" if name == "date_role_check" else "warehouse"
     plans = importlib.import_module(f"blotter.plans.{module}")
     sql = getattr(importlib.import_module(f"blotter.plans.{module}_sql"), name.upper() + "_SQL")
     assert_same(getattr(plans, name)(spark, odd), sql, odd)
