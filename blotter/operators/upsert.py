@@ -22,6 +22,8 @@ from blotter.session import materialize
 
 PART_COL = "_part"
 INCOMING_COL = "_incoming"
+# Above this many touched partitions a merge joins against them instead of listing them.
+MAX_LISTED_PARTITIONS = 100_000
 
 
 def bucket_of(key_cols: list[str], buckets: int) -> Column:
@@ -73,10 +75,32 @@ class KeyedTable:
         return self.spark.read.parquet(self.path).select(*cols)
 
     def read_partitions(self, touched: DataFrame) -> DataFrame:
-        """Stored rows of the partitions listed in ``touched`` (one ``_part`` column)."""
+        """Stored rows of the partitions listed in ``touched`` (one ``_part`` column).
+
+        The touched values are partition names, so their number is bounded by
+        the partitioning (buckets, arrival days), not by the data; listing them
+        on the driver turns them into a static partition filter and the scan
+        reads only those folders.  A join against ``touched`` would not prune:
+        dynamic pruning needs a selective filter on the small side.
+        """
         stored = self.read(with_partition=True)
-        # Partition folders are pruned at runtime by the semi join.
-        return stored.join(F.broadcast(touched), PART_COL, "left_semi")
+        if touched.count() > MAX_LISTED_PARTITIONS:
+            return stored.join(touched, PART_COL, "left_semi")
+        values = [row[0] for row in touched.distinct().collect()]
+        named = F.col(PART_COL).cast("string").isin([str(v) for v in values if v is not None])
+        if any(v is None for v in values):
+            named = named | F.col(PART_COL).isNull()
+        return stored.where(named)
+
+    def _listed(self, names: DataFrame) -> DataFrame:
+        """Distinct partition names, computed once for reuse by later reads.
+
+        Within the listing bound they become a local table (free to reuse);
+        beyond it they are materialized like any other intermediate.
+        """
+        if names.count() > MAX_LISTED_PARTITIONS:
+            return materialize(names)
+        return self.spark.createDataFrame(names.collect(), names.schema)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions present in ``rows`` (which carries ``_part``) with them."""
@@ -98,7 +122,7 @@ class KeyedTable:
         """
         cols = self.schema.fieldNames()
         incoming = batch.select(*cols).withColumn(PART_COL, self.partition_value())
-        touched = incoming.select(PART_COL).distinct()
+        touched = self._listed(incoming.select(PART_COL).distinct())
         stored = self.read_partitions(touched).withColumn(INCOMING_COL, F.lit(False))
         combined = stored.unionByName(incoming.withColumn(INCOMING_COL, F.lit(True)))
         resolved = resolve(combined)

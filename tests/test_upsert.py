@@ -33,3 +33,24 @@ def test_batches_and_order_do_not_matter(spark, scratch_dir):
     expected = sorted(tuple(r) for r in current_incidents(incidents(spark, rows)).collect())
     assert whole == forward == backward == again == expected
     assert len(whole) == 7
+
+
+def test_touched_partitions_are_pruned_in_the_scan(spark, scratch_dir):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from blotter.operators.upsert import PART_COL
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("day", T.StringType())])
+    table = KeyedTable(spark, f"{scratch_dir}/days", ["k"], schema, partition_by=lambda: F.col("day"))
+    stored = spark.createDataFrame(
+        [(1, "2021-01-01"), (2, "2021-01-02"), (3, "2021-01-03"), (4, None)], schema
+    )
+    table.overwrite_partitions(stored.withColumn(PART_COL, table.partition_value()))
+    touched = spark.createDataFrame([("2021-01-02",), (None,)], f"{PART_COL} string")
+
+    read = table.read_partitions(touched)
+    scan = read._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in scan and "2021-01-02" in scan
+    # The partition of a null value is read back as well, so a merge never drops its rows.
+    assert sorted(r["k"] for r in read.collect()) == [2, 4]
