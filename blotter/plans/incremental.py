@@ -11,7 +11,8 @@ run log holding each committed run's high mark of ``received_at``.  A run:
    that members new to a code-only dimension add to earlier kept rows with
    that code (combinations holding at least one new member);
 4. numbers its facts after every existing fact, in input order;
-5. writes its folders, then commits by appending its run-log entry.
+5. writes its folders, then commits by appending its run-log entry, which
+   also records the last ``Fact_ID`` so the next run never scans the facts.
 
 A run that stops before committing is redone from the same mark; its
 folders are overwritten, so nothing is duplicated.  Readers only see runs
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.operators.dimensions import DimensionSpec
-from blotter.operators.facts import attach_key
+from blotter.operators.facts import attach_key, sized_broadcast
 from blotter.operators.numbering import Bucketing, bucketing_for, sequential_ids
 from blotter.plans.warehouse import CODE_ONLY, EXTRACTED, FACT_COLUMNS, FACT_ORDER, in_calendar, stage
 from blotter.session import materialize, shuffle_partitions
@@ -60,13 +61,17 @@ class IncrementalWarehouse:
     def _path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def last_run(self) -> tuple[int, object]:
-        """(run id, high mark) of the last committed run; (0, None) before the first."""
+    def _last_entry(self):
+        """The run-log row of the last committed run (the log holds one row per run)."""
         path = self._path("runs")
         if not _has_runs(self.spark, path):
-            return 0, None
-        row = self.spark.read.parquet(path).orderBy(F.col(RUN_COL).desc()).first()
-        return int(row[RUN_COL]), row["high_mark"]
+            return None
+        return self.spark.read.parquet(path).orderBy(F.col(RUN_COL).desc()).first()
+
+    def last_run(self) -> tuple[int, object]:
+        """(run id, high mark) of the last committed run; (0, None) before the first."""
+        row = self._last_entry()
+        return (0, None) if row is None else (int(row[RUN_COL]), row["high_mark"])
 
     def _committed(self, name: str, schema: T.StructType | None, upto: int) -> DataFrame | None:
         path = self._path(name)
@@ -123,21 +128,25 @@ class IncrementalWarehouse:
 
         facts = self._attach_codes(kept, members, sizes)
         earlier = self._committed("kept", None, last)
-        if earlier is not None:
-            late = self._late_fanout(earlier, members, new_members, old_max, sizes)
+        # Earlier rows gain facts only from members new to a code-only
+        # dimension; without any, the earlier kept rows are not read at all.
+        new_codes = {spec.table: new_members[spec.table].count() for spec in CODE_ONLY}
+        if earlier is not None and any(new_codes.values()):
+            late = self._late_fanout(earlier, members, new_members, new_codes, old_max, sizes)
             facts = facts.unionByName(late)
-        fact_offset = 0
-        existing_facts = self._committed("facts", None, last)
-        if existing_facts is not None:
-            fact_offset = existing_facts.agg(F.max("Fact_ID")).first()[0] or 0
+        previous = self._last_entry()
+        fact_offset = 0 if previous is None else (previous["last_fact_id"] or 0)
         numbered = sequential_ids(facts, list(FACT_ORDER), "Fact_ID", bucketing)
         numbered = numbered.withColumn("Fact_ID", F.col("Fact_ID") + F.lit(fact_offset))
         self._write("facts", run, numbered.select(*FACT_COLUMNS))
+        written = self.spark.read.parquet(self._path("facts", f"{RUN_COL}={run}"))
+        last_fact_id = written.agg(F.max("Fact_ID")).first()[0] or fact_offset
 
         commit = spark.createDataFrame(
-            [(run, stats["hi"])], T.StructType([
+            [(run, stats["hi"], last_fact_id)], T.StructType([
                 T.StructField(RUN_COL, T.LongType()),
                 T.StructField("high_mark", fresh.schema["received_at"].dataType),
+                T.StructField("last_fact_id", T.LongType()),
             ]),
         )
         commit.drop(RUN_COL).write.mode("overwrite").parquet(self._path("runs", f"{RUN_COL}={run}"))
@@ -164,7 +173,7 @@ class IncrementalWarehouse:
             rows = attach_key(rows, members[spec.table].drop("_first"), spec, sizes[spec.table])
         return rows.select("_ord", *[c for c in FACT_COLUMNS if c != "Fact_ID"])
 
-    def _late_fanout(self, earlier: DataFrame, members, new_members, old_max, sizes) -> DataFrame:
+    def _late_fanout(self, earlier: DataFrame, members, new_members, new_codes, old_max, sizes) -> DataFrame:
         """Facts that new code-only members add to earlier kept rows."""
         # Flag rows whose code gained a member; repeated rows stay repeated.
         flagged, flags = earlier, []
@@ -175,8 +184,9 @@ class IncrementalWarehouse:
                 new_members[spec.table].select(F.col(name).alias(f"_code{i}")).distinct()
                 .withColumn(f"_hit{i}", F.lit(True))
             )
+            codes = sized_broadcast(codes, new_codes[spec.table])
             flagged = flagged.join(
-                F.broadcast(codes), flagged[code].eqNullSafe(codes[f"_code{i}"]), "left"
+                codes, flagged[code].eqNullSafe(codes[f"_code{i}"]), "left"
             ).drop(f"_code{i}")
             flags.append(F.col(f"_hit{i}").isNotNull())
         affected = flagged.where(reduce(lambda a, b: a | b, flags)).select(*KEPT_COLUMNS)
