@@ -102,8 +102,12 @@ class KeyedTable:
             return materialize(names)
         return self.spark.createDataFrame(names.collect(), names.schema)
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions present in ``rows`` (which carries ``_part``) with them."""
+    def overwrite_partitions(self, rows: DataFrame) -> DataFrame:
+        """Replace the partitions present in ``rows`` (which carries ``_part``) with them.
+
+        Returns the written rows as computed before the write (checkpointed),
+        so callers can reuse them without listing and reading the table again.
+        """
         ready = materialize(rows.select(*self.schema.fieldNames(), PART_COL))
         (
             ready.repartition(PART_COL)
@@ -112,6 +116,7 @@ class KeyedTable:
             .partitionBy(PART_COL)
             .parquet(self.path)
         )
+        return ready
 
     def merge(self, batch: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Merge ``batch``: ``resolve`` maps stored-plus-new rows to one row per key.
@@ -120,6 +125,12 @@ class KeyedTable:
         rows) for resolutions where the batch wins.  Returns the distinct
         partitions touched (a small DataFrame).
         """
+        return self.merge_rows(batch, resolve)[0]
+
+    def merge_rows(
+        self, batch: DataFrame, resolve: Callable[[DataFrame], DataFrame]
+    ) -> tuple[DataFrame, DataFrame]:
+        """``merge``, also returning every row now stored in the touched partitions."""
         cols = self.schema.fieldNames()
         incoming = batch.select(*cols).withColumn(PART_COL, self.partition_value())
         touched = self._listed(incoming.select(PART_COL).distinct())
@@ -128,5 +139,5 @@ class KeyedTable:
         resolved = resolve(combined)
         if PART_COL not in resolved.columns:
             resolved = resolved.withColumn(PART_COL, self.partition_value())
-        self.overwrite_partitions(resolved)
-        return touched
+        written = self.overwrite_partitions(resolved)
+        return touched, written

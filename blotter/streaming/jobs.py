@@ -152,9 +152,11 @@ def load_current_incidents(spark: SparkSession, incidents: DataFrame, root: str)
     _refresh_status(current, log, status, touched)
 
 
-def _refresh_status(current: KeyedTable, log: KeyedTable, status: KeyedTable, touched: DataFrame):
+def _refresh_status(current: KeyedTable, log: KeyedTable, status: KeyedTable, touched: DataFrame,
+                    changes: DataFrame | None = None):
+    """Recompute present status in the touched buckets (``changes``: their whole log, if at hand)."""
     incidents = current.read_partitions(touched)
-    changes = log.read_partitions(touched)
+    changes = log.read_partitions(touched) if changes is None else changes
     fresh = present_status(incidents, changes).withColumn(PART_COL, status.partition_value())
     status.overwrite_partitions(fresh.select(*PRESENT_STATUS_COLUMNS, PART_COL))
 
@@ -170,8 +172,8 @@ def status_batch_writer(root: str):
         current, log, status = _status_tables(batch.sparkSession, root)
         # Changes of incidents not (yet) delivered stay in the log; present
         # status is computed per current incident, so they are ignored there.
-        touched = log.merge(batch, _distinct_changes)
-        _refresh_status(current, log, status, touched)
+        touched, changes = log.merge_rows(batch, _distinct_changes)
+        _refresh_status(current, log, status, touched, changes)
 
     return write
 
@@ -230,9 +232,10 @@ def area_day_batch_writer(root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         seen, counts = _count_tables(batch.sparkSession, root)
         rows = batch.select("row_seq", "area", F.to_date("received_at").alias("day"), "dr_no")
-        touched = seen.merge(rows, _distinct_deliveries)
+        # The merge hands back every distinct delivery of the touched days.
+        _, deliveries = seen.merge_rows(rows, _distinct_deliveries)
         recounted = (
-            seen.read_partitions(touched)
+            deliveries
             .groupBy("area", "day")
             .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("dr_no").alias("incidents"))
         )
