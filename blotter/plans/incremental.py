@@ -110,14 +110,14 @@ class IncrementalWarehouse:
         members, new_members, old_max = {}, {}, {}
         for spec in EXTRACTED:
             existing = self.members(spec, last)
-            added = self._new_members(staged, spec, existing, bucketing)
+            old_max[spec.table] = 0 if existing is None else (
+                existing.agg(F.max(spec.key)).first()[0] or 0
+            )
+            added = self._new_members(staged, spec, existing, old_max[spec.table], bucketing)
             added = materialize(added)
             self._write(f"dims/{spec.table}", run, added)
             new_members[spec.table] = added
             members[spec.table] = added if existing is None else existing.unionByName(added)
-            old_max[spec.table] = 0 if existing is None else (
-                existing.agg(F.max(spec.key)).first()[0] or 0
-            )
 
         sizes = {name: df.count() for name, df in members.items()}
         kept = in_calendar(staged)
@@ -154,16 +154,15 @@ class IncrementalWarehouse:
 
     @staticmethod
     def _new_members(staged: DataFrame, spec: DimensionSpec, existing: DataFrame | None,
-                     bucketing: Bucketing) -> DataFrame:
+                     offset: int, bucketing: Bucketing) -> DataFrame:
+        """Members of ``staged`` not in ``existing``, numbered after ``offset`` by first appearance."""
         renamed = [F.col(a).alias(n) for a, n in zip(spec.attributes, spec.names)]
         seen = staged.groupBy(*spec.attributes).agg(F.min("_ord").alias("_first")).select(
             *renamed, "_first"
         )
-        offset = 0
         if existing is not None:
             cond = reduce(lambda a, b: a & b, [seen[n].eqNullSafe(existing[n]) for n in spec.names])
             seen = seen.join(existing, cond, "left_anti")
-            offset = existing.agg(F.max(spec.key)).first()[0] or 0
         numbered = sequential_ids(seen, ["_first"], spec.key, bucketing)
         return numbered.select(*spec.names, (F.col(spec.key) + F.lit(offset)).alias(spec.key), "_first")
 
