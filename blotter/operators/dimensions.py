@@ -72,20 +72,13 @@ def grouping_set_id(all_cols: list[str], present: tuple[str, ...]) -> int:
     return gid
 
 
-def extract_dimensions(
-    staged: DataFrame,
-    specs: list[DimensionSpec],
-    order_col: str = "_ord",
-    materialize_members: bool = True,
-) -> ExtractedDimensions:
-    """Build every dimension in ``specs`` from ``staged`` in one aggregate.
+def _grouped_members(staged: DataFrame, specs: list[DimensionSpec], order_col: str):
+    """Distinct attribute tuples of every dimension plus a grand total, in one aggregate.
 
-    Members are numbered by ascending first ``order_col``; numbering uses
-    value-range buckets of that column so no step funnels all members
-    through one task.  The member table is small (distinct tuples only) and
-    is checkpointed so later joins read it instead of recomputing it.
+    Returns the grouped rows (``_first``/``_last``/``_rows`` of ``order_col``
+    and the grouping id ``_gid``), the grouping id of each dimension's table
+    and that of the total row.
     """
-    spark = staged.sparkSession
     all_cols: list[str] = []
     for spec in specs:
         for a in spec.attributes:
@@ -93,8 +86,6 @@ def extract_dimensions(
                 raise ValueError(f"attribute {a} used by two dimensions")
             all_cols.append(a)
     gids = {spec.table: grouping_set_id(all_cols, spec.attributes) for spec in specs}
-    total_gid = grouping_set_id(all_cols, ())
-
     sets = [[F.col(a) for a in spec.attributes] for spec in specs] + [[]]
     grouped = staged.groupingSets(sets, *all_cols).agg(
         F.min(order_col).alias("_first"),
@@ -102,6 +93,42 @@ def extract_dimensions(
         F.count(F.lit(1)).alias("_rows"),
         F.grouping_id().alias("_gid"),
     )
+    return grouped, gids, grouping_set_id(all_cols, ())
+
+
+def first_seen_members(
+    staged: DataFrame, specs: list[DimensionSpec], order_col: str = "_ord"
+) -> dict[str, DataFrame]:
+    """Per dimension: its distinct members (warehouse names) with their first ``order_col``.
+
+    One aggregate over ``staged`` serves every dimension; the result holds
+    distinct tuples only and is materialized once.
+    """
+    grouped, gids, _ = _grouped_members(staged, specs, order_col)
+    grouped = materialize(grouped)
+    return {
+        spec.table: grouped.where(F.col("_gid") == gids[spec.table]).select(
+            *[F.col(a).alias(n) for a, n in zip(spec.attributes, spec.names)], "_first"
+        )
+        for spec in specs
+    }
+
+
+def extract_dimensions(
+    staged: DataFrame,
+    specs: list[DimensionSpec],
+    order_col: str = "_ord",
+    materialize_members: bool = True,
+) -> ExtractedDimensions:
+    """Build every dimension in ``specs`` from ``staged`` in one aggregate.
+
+    Members are numbered by ascending first ``order_col``; numbering uses
+    value-range buckets of that column so no step funnels all members
+    through one task.  The member table is small (distinct tuples only) and
+    is checkpointed so later joins read it instead of recomputing it.
+    """
+    spark = staged.sparkSession
+    grouped, gids, total_gid = _grouped_members(staged, specs, order_col)
     grouped = materialize(grouped) if materialize_members else grouped
 
     total = grouped.where(F.col("_gid") == total_gid).first()

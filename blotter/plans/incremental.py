@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blotter.operators.dimensions import DimensionSpec
+from blotter.operators.dimensions import DimensionSpec, first_seen_members
 from blotter.operators.facts import attach_key, sized_broadcast
 from blotter.operators.numbering import Bucketing, bucketing_for, sequential_ids
 from blotter.plans.warehouse import CODE_ONLY, EXTRACTED, FACT_COLUMNS, FACT_ORDER, in_calendar, stage
@@ -108,12 +108,13 @@ class IncrementalWarehouse:
         bucketing = bucketing_for(staged, "_ord", min_buckets=shuffle_partitions(spark))
 
         members, new_members, old_max = {}, {}, {}
+        first_seen = first_seen_members(staged, list(EXTRACTED))
         for spec in EXTRACTED:
             existing = self.members(spec, last)
             old_max[spec.table] = 0 if existing is None else (
                 existing.agg(F.max(spec.key)).first()[0] or 0
             )
-            added = self._new_members(staged, spec, existing, old_max[spec.table], bucketing)
+            added = self._new_members(first_seen[spec.table], spec, existing, old_max[spec.table], bucketing)
             added = materialize(added)
             self._write(f"dims/{spec.table}", run, added)
             new_members[spec.table] = added
@@ -153,13 +154,9 @@ class IncrementalWarehouse:
         return run
 
     @staticmethod
-    def _new_members(staged: DataFrame, spec: DimensionSpec, existing: DataFrame | None,
+    def _new_members(seen: DataFrame, spec: DimensionSpec, existing: DataFrame | None,
                      offset: int, bucketing: Bucketing) -> DataFrame:
-        """Members of ``staged`` not in ``existing``, numbered after ``offset`` by first appearance."""
-        renamed = [F.col(a).alias(n) for a, n in zip(spec.attributes, spec.names)]
-        seen = staged.groupBy(*spec.attributes).agg(F.min("_ord").alias("_first")).select(
-            *renamed, "_first"
-        )
+        """Members in ``seen`` not in ``existing``, numbered after ``offset`` by first appearance."""
         if existing is not None:
             cond = reduce(lambda a, b: a & b, [seen[n].eqNullSafe(existing[n]) for n in spec.names])
             seen = seen.join(existing, cond, "left_anti")
