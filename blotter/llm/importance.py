@@ -95,7 +95,7 @@ def weighed(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
         for chunk in words.chunks(batches):
             rows, buckets = ngrams(chunk.column("text"))
             total = np.bincount(rows, shared.value[buckets], minlength=chunk.num_rows)
-            yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), pa.array(total)], ["doc_id", "log_importance"])
+            yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), pa.array(total, pa.float64())], ["doc_id", "log_importance"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, log_importance double")

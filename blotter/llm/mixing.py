@@ -23,7 +23,8 @@ from blotter.llm.frames import stored
 from blotter.session import read_table
 
 BLOCK_ROWS = 64
-PERIOD = 1_000
+# Slots after which the schedule repeats; weights count to the nearest such fraction.
+PERIOD = 10_000
 # Documents of one source that are numbered in one go.
 ROWS_PER_BUCKET = 5_000
 # Where no weights are given, a source weighs its number of documents to this power.

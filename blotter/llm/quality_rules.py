@@ -91,8 +91,10 @@ def _n_dup_lines(t: Texts) -> np.ndarray:
     breaks = np.flatnonzero(t.raw == 0x0A)
     begins = np.unique(np.concatenate([t.starts[:-1], breaks + 1]))
     begins = begins[begins < len(t.raw)]
-    ends = np.minimum(np.append(begins[1:], len(t.raw)), len(t.raw))
-    ends = ends - ((ends > begins) & (t.raw[ends - 1] == 0x0A))
+    if not len(begins):
+        return np.zeros(len(t), np.int64)
+    ends = np.append(begins[1:], len(t.raw))
+    ends = ends - (t.raw[ends - 1] == 0x0A)
     inside = np.append(0, np.cumsum(words.NOT_SPACE[t.raw], dtype=np.int64))
     filled = inside[ends] > inside[begins]
     begins, ends = begins[filled], ends[filled]

@@ -130,7 +130,7 @@ def _touched(tree: TokenTree, edits: list[tuple[int, int, str]]) -> list[list]:
 
 def after_edits(text: str, tree: TokenTree, edits: list[tuple[int, int, str]], encode) -> tuple[TokenTree, int]:
     """The tree of the edited text, and how many characters were encoded for it."""
-    edits = sorted((min(at, len(text)), min(removed, max(len(text) - at, 0)), inserted) for at, removed, inserted in edits)
+    edits = [(min(at, len(text)), min(removed, max(len(text) - at, 0)), inserted) for at, removed, inserted in sorted(edits)]
     if not edits:
         return tree, 0
     if not text:
