@@ -32,7 +32,7 @@ LEAST_ITEM_WORDS = 8
 WINDOW = 13
 REPLACED_IN_WINDOW = 2
 # Bits of the filter that keeps back document hashes no item has; fixed, whatever the benchmark's size.
-FILTER_BITS = 27
+FILTER_BITS = 25
 
 
 def seeds(found: words.Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -31,7 +31,7 @@ SUBWORD_BUCKETS = 1 << 16
 SUBWORD_BYTES = (3, 4)
 DIMENSIONS = 16
 # Labelled documents of each language that the model is trained on, about.
-SAMPLE_PER_LANGUAGE = 600
+SAMPLE_PER_LANGUAGE = 400
 EPOCHS = 8
 LEARNING_RATE = 0.2
 # Share of rightly recognised documents that the rejection threshold may cost.
@@ -134,7 +134,7 @@ def labelled_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
         n = counts.values.to_numpy()
         if len(n):
             bags.append((lang.as_py(), buckets.values.to_numpy(), n / n.sum()))
-    return sorted(bags, key=lambda b: (b[0], len(b[1]), b[1].tolist()[:20]))
+    return sorted(bags, key=lambda b: (b[0], len(b[1]), b[1][:20].tolist()))
 
 
 def train(sample: list[tuple[str, np.ndarray, np.ndarray]], epochs: int = EPOCHS, seed: int = 3) -> LanguageModel:

@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.llm import text as words
@@ -172,30 +172,45 @@ def _verified(pairs: DataFrame, texts: DataFrame, weight_of_bucket, similarity:
     )
 
 
-def linked_classes(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """Give all nodes that links connect the smallest label among them.
+def connected(links: DataFrame) -> DataFrame:
+    """(label, root): the smallest label that links (a, b) connect each label to.
 
-    ``labels``: (node, label), one row per node; ``links``: (node, other), where
-    ``other`` may be shared by many.  Labels pass over the links in both
-    directions until none changes.
+    Every label's higher neighbours are moved to its smallest neighbour, then its
+    lower ones, by turns, until each group of connected labels is a star around its
+    smallest.  Long chains shorten by half or more each time.
     """
-    links = stored(links.distinct(), "links")
-    while True:
-        near = links.join(labels, "node").groupBy("other").agg(F.min("label").alias("near"))
-        nearer = labels.join(near.withColumnRenamed("other", "node"), "node", "left").select(
-            "node", F.col("label").alias("before"), F.least("label", "near").alias("label"))
-        nearer = stored(nearer, "labels")
-        back = (
-            look_up(links, nearer.select(F.col("node").alias("other"), F.col("label").alias("far")),
-                    ["other"], F.col("node"))
-            .groupBy("node").agg(F.min("far").alias("far"))
+    low, high = F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")
+    edges = stored(links.where("a != b").select(low, high).distinct(), "links")
+    while not edges.isEmpty():
+        both = edges.unionByName(edges.select(F.col("high").alias("low"), F.col("low").alias("high")))
+        nearest = both.groupBy("low").agg(F.min("high").alias("near"))
+        higher = (
+            both.where("high > low").join(nearest, "low")
+            .select(F.least("low", "near").alias("low"), "high").distinct()
         )
-        passed = stored(
-            nearer.join(back, "node", "left").select("node", "before", F.least("label", "far").alias("label")),
-            "labels")
-        labels = passed.select("node", "label")
-        if passed.where(F.col("before") != F.col("label")).isEmpty():
-            return labels
+        smallest = higher.groupBy("high").agg(F.min("low").alias("root"))
+        moved = higher.join(smallest, "high").select(
+            F.inline(F.array(F.struct(F.col("root").alias("low"), "high"), F.struct(F.col("root").alias("low"), F.col("low").alias("high")))))
+        before, edges = edges, stored(moved.where("low != high").distinct(), "links")
+        sides = edges.withColumn("side", F.lit(1)).unionByName(before.withColumn("side", F.lit(-1)))
+        if sides.groupBy("low", "high").agg(F.sum("side").alias("change")).where("change != 0").isEmpty():
+            break
+    return edges.select(F.col("high").alias("label"), F.col("low").alias("root"))
+
+
+def linked_classes(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Give all classes that links connect the smallest label among them.
+
+    ``labels``: (node, label), one row per node; ``links``: (node, other).  Only
+    classes with links take part in the search for what is connected.
+    """
+    between = (
+        links.join(labels.withColumnRenamed("label", "a"), "node")
+        .join(labels.select(F.col("node").alias("other"), F.col("label").alias("b")), "other")
+    )
+    return stored(
+        labels.join(connected(between), "label", "left").select("node", F.coalesce("root", "label").alias("label")),
+        "labels")
 
 
 def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -239,13 +254,12 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
             "candidate-texts",
         )
         grouped = in_buckets.select("node", F.struct("doc_id", "node").alias("label"))
-        links, tested, turn = None, pairs.select("node", "other"), 0
+        tested, turn = pairs.select("node", "other"), 0
         while True:
             found = stored(_verified(pairs, texts, weight_of_bucket, similarity), "links")
             if found.isEmpty():
                 break
-            links = found if links is None else links.unionByName(found)
-            grouped = linked_classes(grouped, links)
+            grouped = linked_classes(grouped, found)
             turn += 1
             pairs = stored(_between_classes(members, grouped, tested, turn), "pairs")
             if pairs.isEmpty():
@@ -261,8 +275,6 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
 
 def _between_classes(members: DataFrame, grouped: DataFrame, tested: DataFrame, turn: int) -> DataFrame:
     """Untested pairs (node, other, size) of texts that share a bucket but no class yet."""
-    from pyspark.sql import Window
-
     drawn = F.xxhash64("node", F.lit(turn))
     classes = (
         members.join(grouped, "node").groupBy("band", "key", "label")
