@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 # month/day/year hour:minute:second AM|PM with one- or two-digit month, day
 # and hour; the hour runs 1-12 and minutes and seconds 0-59.
 INCIDENT_TIMESTAMP_PATTERN = (
-    r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} (?:1[0-2]|0?[1-9]):[0-5][0-9]:[0-5][0-9] [AaPp][Mm]$"
+    r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} (?:1[0-2]|0?[1-9]):[0-5][0-9]:[0-5][0-9] [AaPp][Mm]\z"
 )
 # The same form, exactly at midnight (12:00:00 AM).
-INCIDENT_MIDNIGHT_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} 12:00:00 [Aa][Mm]$"
+INCIDENT_MIDNIGHT_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} 12:00:00 [Aa][Mm]\z"
 DATE_FORMAT = "M/d/yyyy"
 
 # The warehouse calendar covers these years, inclusive.
@@ -117,10 +117,6 @@ def calendar_day_key_of_text(
     )
 
 
-def year_part(d: Column | str) -> Column:
-    return F.year(_col(d)).cast("long")
-
-
 def quarter_of_month(month: Column) -> Column:
     """Quarter 1-4 of a month number 1-12."""
     return (F.floor((month - F.lit(1)) / F.lit(3)) + F.lit(1)).cast("long")

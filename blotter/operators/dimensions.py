@@ -167,11 +167,6 @@ def extract_dimensions(
     return ExtractedDimensions(tables, member_counts, bucketing, input_rows, members_long)
 
 
-def extract_dimension(staged: DataFrame, spec: DimensionSpec, order_col: str = "_ord") -> DataFrame:
-    """One extracted dimension (see ``extract_dimensions``)."""
-    return extract_dimensions(staged, [spec], order_col)[spec.table]
-
-
 def date_dimension(
     spark: SparkSession,
     first_year: int = DEFAULT_FIRST_YEAR,

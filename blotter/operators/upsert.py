@@ -22,7 +22,8 @@ from blotter.session import materialize
 
 PART_COL = "_part"
 INCOMING_COL = "_incoming"
-# Above this many touched partitions a merge joins against them instead of listing them.
+# Above this many touched partitions a merge joins against them instead of listing them;
+# both ways read the same rows, those of the null partition included.
 MAX_LISTED_PARTITIONS = 100_000
 
 
@@ -52,12 +53,14 @@ class KeyedTable:
         schema: T.StructType,
         buckets: int = 64,
         partition_by: Callable[[], Column] | None = None,
+        max_listed: int = MAX_LISTED_PARTITIONS,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
         self.schema = schema
         self.buckets = buckets
+        self.max_listed = max_listed
         self._partition_by = partition_by or (lambda: bucket_of(self.key, self.buckets))
 
     def partition_value(self) -> Column:
@@ -84,8 +87,9 @@ class KeyedTable:
         dynamic pruning needs a selective filter on the small side.
         """
         stored = self.read(with_partition=True)
-        if touched.count() > MAX_LISTED_PARTITIONS:
-            return stored.join(touched, PART_COL, "left_semi")
+        if touched.count() > self.max_listed:
+            names = touched.select(F.col(PART_COL).cast("string").alias("_name"))
+            return stored.join(names, F.col(PART_COL).cast("string").eqNullSafe(F.col("_name")), "left_semi")
         values = [row[0] for row in touched.distinct().collect()]
         named = F.col(PART_COL).cast("string").isin([str(v) for v in values if v is not None])
         if any(v is None for v in values):
@@ -98,7 +102,7 @@ class KeyedTable:
         Within the listing bound they become a local table (free to reuse);
         beyond it they are materialized like any other intermediate.
         """
-        if names.count() > MAX_LISTED_PARTITIONS:
+        if names.count() > self.max_listed:
             return materialize(names)
         return self.spark.createDataFrame(names.collect(), names.schema)
 

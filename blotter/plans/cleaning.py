@@ -71,10 +71,10 @@ def clock_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return _incidents(spark, data_dir).select("row_seq", clock_label_of("time_occ").alias("Full_Time"))
 
 
-def age_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Victim age band of each row."""
+def victim_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Victim age and its band, for each row."""
     return _incidents(spark, data_dir).select(
-        "row_seq", "vict_age", age_band_of("vict_age").alias("Vict_Age")
+        "row_seq", "vict_age", age_band_of("vict_age").alias("Age_Band")
     )
 
 

@@ -38,7 +38,7 @@ SELECT row_seq,
                              CAST(substr(printf('%04d', time_occ), 3) AS BIGINT)) END AS Full_Time
 FROM incident_reports"""
 
-AGE_BAND_SQL = f"SELECT row_seq, vict_age, {AGE_BAND} AS Vict_Age FROM incident_reports"
+VICTIM_AGE_BANDS_SQL = f"SELECT row_seq, vict_age, {AGE_BAND} AS Age_Band FROM incident_reports"
 
 STREET_NAME_SQL = f"SELECT row_seq, {STREET} AS LOCATION FROM incident_reports"
 

@@ -68,10 +68,25 @@ class IncrementalWarehouse:
             return None
         return self.spark.read.parquet(path).orderBy(F.col(RUN_COL).desc()).first()
 
-    def last_run(self) -> tuple[int, object]:
-        """(run id, high mark) of the last committed run; (0, None) before the first."""
+    def last_run(self) -> int:
+        """The id of the last committed run; 0 before the first."""
         row = self._last_entry()
-        return (0, None) if row is None else (int(row[RUN_COL]), row["high_mark"])
+        return 0 if row is None else int(row[RUN_COL])
+
+    def _received_after(self, incidents: DataFrame, run: int) -> DataFrame:
+        """The rows that arrived after a run's high mark.
+
+        The mark never becomes a Python datetime, which would shift it where the
+        machine's time zone is not the session's.
+        """
+        if not run:
+            return incidents
+        log = self.spark.read.parquet(self._path("runs")).where(F.col(RUN_COL) == run)
+        if isinstance(incidents.schema["received_at"].dataType, T.TimestampType):
+            micros = log.select(F.unix_micros("high_mark")).first()[0]
+            return incidents.where(F.col("received_at") > F.timestamp_micros(F.lit(micros)))
+        text = log.select(F.col("high_mark").cast("string")).first()[0]
+        return incidents.where(F.col("received_at") > F.lit(text).cast("timestamp_ntz"))
 
     def _committed(self, name: str, schema: T.StructType | None, upto: int) -> DataFrame | None:
         path = self._path(name)
@@ -80,11 +95,11 @@ class IncrementalWarehouse:
         return self.spark.read.parquet(path).where(F.col(RUN_COL) <= upto).drop(RUN_COL)
 
     def members(self, spec: DimensionSpec, upto: int | None = None) -> DataFrame | None:
-        upto = self.last_run()[0] if upto is None else upto
+        upto = self.last_run() if upto is None else upto
         return self._committed(f"dims/{spec.table}", None, upto)
 
     def facts(self, upto: int | None = None) -> DataFrame:
-        upto = self.last_run()[0] if upto is None else upto
+        upto = self.last_run() if upto is None else upto
         df = self._committed("facts", None, upto)
         if df is None:
             schema = ", ".join(f"{c} bigint" for c in FACT_COLUMNS)
@@ -97,12 +112,10 @@ class IncrementalWarehouse:
     def refresh(self, incidents: DataFrame) -> int:
         """Run one refresh over ``incidents``; returns the committed run id (unchanged if nothing new)."""
         spark = self.spark
-        last, mark = self.last_run()
+        last = self.last_run()
         run = last + 1
-        fresh = incidents if mark is None else incidents.where(F.col("received_at") > F.lit(mark))
-        fresh = materialize(fresh)
-        stats = fresh.agg(F.count(F.lit(1)).alias("n"), F.max("received_at").alias("hi")).first()
-        if not stats["n"]:
+        fresh = materialize(self._received_after(incidents, last))
+        if fresh.isEmpty():
             return last
         staged = materialize(stage(fresh))
         bucketing = bucketing_for(staged, "_ord", min_buckets=shuffle_partitions(spark))
@@ -134,7 +147,9 @@ class IncrementalWarehouse:
         new_codes = {spec.table: new_members[spec.table].count() for spec in CODE_ONLY}
         if earlier is not None and any(new_codes.values()):
             late = self._late_fanout(earlier, members, new_members, new_codes, old_max, sizes)
-            facts = facts.unionByName(late)
+            facts = materialize(facts.unionByName(late))
+            # Facts added to earlier rows lie outside the new rows' range.
+            bucketing = bucketing_for(facts, "_ord", min_buckets=shuffle_partitions(spark))
         previous = self._last_entry()
         fact_offset = 0 if previous is None else (previous["last_fact_id"] or 0)
         numbered = sequential_ids(facts, list(FACT_ORDER), "Fact_ID", bucketing)
@@ -143,14 +158,9 @@ class IncrementalWarehouse:
         written = self.spark.read.parquet(self._path("facts", f"{RUN_COL}={run}"))
         last_fact_id = written.agg(F.max("Fact_ID")).first()[0] or fact_offset
 
-        commit = spark.createDataFrame(
-            [(run, stats["hi"], last_fact_id)], T.StructType([
-                T.StructField(RUN_COL, T.LongType()),
-                T.StructField("high_mark", fresh.schema["received_at"].dataType),
-                T.StructField("last_fact_id", T.LongType()),
-            ]),
-        )
-        commit.drop(RUN_COL).write.mode("overwrite").parquet(self._path("runs", f"{RUN_COL}={run}"))
+        commit = fresh.agg(F.max("received_at").alias("high_mark")).withColumn(
+            "last_fact_id", F.lit(last_fact_id).cast("long"))
+        commit.write.mode("overwrite").parquet(self._path("runs", f"{RUN_COL}={run}"))
         return run
 
     @staticmethod

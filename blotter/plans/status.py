@@ -9,13 +9,16 @@ published trimmed and upper-cased.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.upsert import KeyedTable
+from blotter.operators.upsert import INCOMING_COL, KeyedTable
 from blotter.operators.versions import current_incidents, drop_repeat_deliveries, latest_per_key
 from blotter.schema import INCIDENT_COLUMNS
-from blotter.session import read_table, scratch_path
+from blotter.session import read_table
+from blotter.sources.sinks import warehouse_dir
 
 SETTING_ACTIONS = ("UPDATE", "REOPEN")
 VOID = "VOID"
@@ -70,24 +73,38 @@ def status_update_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_updates(read_table(spark, data_dir, "status_updates"))
 
 
+def table_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Where the merged table ``name`` of one data folder lives: the same place in every run."""
+    return f"{warehouse_dir(spark)}/{name}/{hashlib.md5(data_dir.rstrip('/').encode()).hexdigest()}"
+
+
 def incident_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert every incident delivery into a fresh current-incidents table and read it back.
+    """Upsert every incident delivery into the current-incidents table and read it back.
 
-    The table lives under the session's shared checkpoint folder; merging is
-    latest-version-wins, so re-running the merge leaves the same rows.
+    The table stays below the session's warehouse folder.  The latest version
+    wins, so running the merge again over the stored rows changes nothing.
     """
     incidents = read_table(spark, data_dir, "incident_reports").select(*INCIDENT_COLUMNS)
     table = KeyedTable(
-        spark, scratch_path(spark, "current-incidents"), ["dr_no"], incidents.schema
+        spark, table_path(spark, "current_incidents", data_dir), ["dr_no"], incidents.schema
     )
     table.merge(incidents, current_incidents)
     return table.read()
 
 
 def status_update_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Present status of every incident after applying the status log."""
+    """Merge each incident's status after all status changes into the present-status table and read it back."""
     incidents, updates = _tables(spark, data_dir)
-    return present_status(current_incidents(incidents), distinct_updates(updates))
+    present = present_status(current_incidents(incidents), distinct_updates(updates))
+    table = KeyedTable(spark, table_path(spark, "present_status", data_dir), ["dr_no"], present.schema)
+    table.merge(present, latest_merged)
+    return table.read()
+
+
+def latest_merged(rows: DataFrame) -> DataFrame:
+    """One row per incident: the one just merged, else the stored one."""
+    kept = F.max_by(F.struct(*PRESENT_STATUS_COLUMNS), INCOMING_COL)
+    return rows.groupBy("dr_no").agg(kept.alias("row")).select("row.*")
 
 
 def voided_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,10 +205,3 @@ def clerk_activity(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count(F.when(F.col("action") == VOID, True)).alias("voids"),
         )
     )
-
-
-def latest_change(updates: DataFrame) -> DataFrame:
-    """Each incident's latest change of any action."""
-    return latest_per_key(
-        updates, ["dr_no"], [F.col("changed_at").desc(), F.col("update_id").desc()]
-    )

@@ -23,7 +23,6 @@ from blotter.schema import DOUBLE_COLUMNS, LONG_COLUMNS, SOURCE_COLUMNS, SOURCE_
 from blotter.session import materialize
 
 HEADER_LINE = ",".join(SOURCE_HEADERS)
-FIELD_COUNT = len(SOURCE_HEADERS)
 
 # One CSV field: wholly quoted (a doubled quote inside stands for one) or
 # free of quotes and commas.  Possessive quantifiers keep matching linear.
@@ -54,8 +53,6 @@ FIELD_PATTERN = r",(" + _TEXT_FIELD + r")"
 # Integers this long may not fit a long; only such lines get a typed check.
 LONG_DIGIT_RUN = r"[0-9]{19}"
 
-LINE_KINDS = ("blank", "header", "good", "bad")
-
 
 def clean_line(line: Column, line_no: Column) -> Column:
     """The line without one trailing carriage return and, on line 1, a leading byte-order mark."""
@@ -96,9 +93,11 @@ def read_feed_files(spark: SparkSession, path: str, max_broadcast_splits: int =
     number is its position in the task's read order; each split is offset
     by the line counts of the file's earlier splits, taken from a table of
     one row per split (small, and broadcast only when its measured size
-    allows).
+    allows).  The files are read once and the lines stored with their split:
+    a second read might cut the files elsewhere, as splits depend on the
+    number of cores.
     """
-    raw = (
+    raw = materialize(
         spark.read.option("lineSep", "\n")
         .text(path)
         .select(
@@ -106,7 +105,7 @@ def read_feed_files(spark: SparkSession, path: str, max_broadcast_splits: int =
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_block_start").alias("_block"),
             # Rows of one split are read in file order by one task, so these
-            # ids are consecutive within a split and the same on a re-read.
+            # ids are consecutive within a split.
             F.monotonically_increasing_id().alias("_pos"),
             F.col("value").alias("line"),
         )
@@ -160,7 +159,12 @@ def typed_records(classified: DataFrame) -> DataFrame:
         elif name in DOUBLE_COLUMNS:
             v = v.try_cast("double")
         values.append(v.alias(name))
-    return good.select("file_name", "line_no", *values)
+    return good.select(*_file_columns(good), "line_no", *values)
+
+
+def _file_columns(lines: DataFrame) -> list[str]:
+    """What tells files apart: the name, and the path where lines were read from disk."""
+    return [c for c in ("file_path", "file_name") if c in lines.columns]
 
 
 def quarantined_lines(classified: DataFrame) -> DataFrame:
@@ -183,18 +187,19 @@ def file_summary(classified: DataFrame) -> DataFrame:
 
 
 def input_order(records: DataFrame, order_col: str = "_ord") -> DataFrame:
-    """Number records in (file_name, line_no) order as a long ``order_col``.
+    """Number records in (file_name, file_path, line_no) order as a long ``order_col``.
 
     Each file gets a base offset: the running total of the line counts of
     the files before it.  The per-file table has one row per delivered file,
     so its single ordered window stays small; records then join it by file
-    name (broadcast) and add their line number.
+    (broadcast if its measured size allows) and add their line number.
     """
-    files = records.groupBy("file_name").agg(F.max("line_no").alias("_lines"))
-    before = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
-    bases = files.select(
-        "file_name", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_base")
+    keys = _file_columns(records)
+    files = records.groupBy(*keys).agg(F.max("line_no").alias("_lines"))
+    before = Window.orderBy(*reversed(keys)).rowsBetween(Window.unboundedPreceding, -1)
+    bases = materialize(
+        files.select(*keys, F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_base"))
     )
-    return records.join(F.broadcast(bases), "file_name").withColumn(
+    return records.join(sized_broadcast(bases, bases.count()), keys).withColumn(
         order_col, F.col("_base") + F.col("line_no")
     ).drop("_base")

@@ -49,3 +49,21 @@ def test_runs_over_arrivals_equal_one_build(spark, scratch_dir):
     b = sorted((tuple(r) for r in want.select(*cols).collect()), key=key)
     assert a == b
     assert len(a) == 7  # rows 1 and 3 fan out to both offence members; 2, 4 and 5 once each
+
+
+def test_high_mark_ignores_the_machine_time_zone(spark, scratch_dir, monkeypatch):
+    import time
+
+    rows = incidents(spark, _rows())
+    for zone, kind in (("America/New_York", "timestamp"), ("Asia/Tokyo", "timestamp"), ("America/New_York", "timestamp_ntz")):
+        arriving = rows.withColumn("received_at", F.expr(f"cast(timestamp'2021-05-01 09:00:00' + make_dt_interval(0, row_seq) as {kind})"))
+        monkeypatch.setenv("TZ", zone)
+        time.tzset()
+        try:
+            wh = IncrementalWarehouse(spark, f"{scratch_dir}/{zone[:4]}{kind}")
+            for seq in (1, 3, 6):
+                wh.refresh(arriving.where(F.col("row_seq") <= seq))
+            assert wh.last_run() == 3 and wh.facts().count() == 7
+        finally:
+            monkeypatch.undo()
+            time.tzset()

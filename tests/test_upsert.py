@@ -54,3 +54,22 @@ def test_touched_partitions_are_pruned_in_the_scan(spark, scratch_dir):
     assert "PartitionFilters" in scan and "2021-01-02" in scan
     # The partition of a null value is read back as well, so a merge never drops its rows.
     assert sorted(r["k"] for r in read.collect()) == [2, 4]
+
+
+def test_merges_keep_null_partitions_above_and_below_the_listing_bound(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from blotter.operators.upsert import INCOMING_COL
+
+    def newest(rows):
+        return rows.groupBy("k").agg(F.max_by(F.struct("k", "day"), INCOMING_COL).alias("r")).select("r.*")
+
+    results = []
+    for bound in (0, 100):
+        first = spark.createDataFrame([(1, "a"), (2, None), (3, "b"), (4, None)], "k long, day string")
+        table = KeyedTable(spark, f"{scratch_dir}/bound{bound}", ["k"], first.schema,
+                           partition_by=lambda: F.col("day"), max_listed=bound)
+        table.merge(first, newest)
+        table.merge(spark.createDataFrame([(5, None), (3, "b")], first.schema), newest)
+        results.append(sorted((r.k, r.day) for r in table.read().collect()))
+    assert results[0] == results[1] == [(1, "a"), (2, None), (3, "b"), (4, None), (5, None)]
