@@ -93,7 +93,7 @@ def mixed(docs: DataFrame, weights: DataFrame | None = None, block_rows: int = B
     places = stored(
         keyed.groupBy("source_key", "bucket").count()
         .withColumn("first", F.coalesce(F.sum("count").over(before), F.lit(0)))
-        .join(plan, "source_key").select("source_key", "bucket", "first", "period", "slots"),
+        .select("source_key", "bucket", "first"),
         "mix-places",
     )
     within = Window.partitionBy("source_key", "bucket").orderBy("drawn")
@@ -101,6 +101,7 @@ def mixed(docs: DataFrame, weights: DataFrame | None = None, block_rows: int = B
     turns = F.size("slots")
     return (
         keyed.withColumn("nth", F.row_number().over(within)).join(places, ["source_key", "bucket"])
+        .join(F.broadcast(plan), "source_key")  # one row a source, one number a slot of the period
         .select("row", "slots", "period", block.alias("source_block"))
         .select("row", "source_block",
                 (F.floor(F.col("source_block") / turns) * F.col("period")
