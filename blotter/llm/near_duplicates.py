@@ -9,9 +9,10 @@ candidate pair is checked by its exact weighted Jaccard similarity.
 Groups are never expanded into all their pairs.  Equal texts count as one text
 first.  In every band bucket, texts are compared with the bucket's most central
 text, the one that shares the most buckets with others, which for a group of
-edited copies is close to their origin.  Where a bucket still holds several
-classes afterwards, one text of each class is compared with texts of the next
-classes in a fresh random order, until such a round links no more classes.
+edited copies is close to their origin.  Texts of buckets that still hold several classes
+are then searched in full: of each text, its rarest shingles are looked up, so many
+that no alike text can lack them all, and every pair of different classes that meets
+there is compared unless its weights rule it out.
 
 Odd input: rows with null text are a class each; texts without any word match
 equal texts only; repeated rows come back as often as they came.
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import text as words
@@ -39,7 +40,8 @@ FREQUENCY_BUCKETS = 1 << 18
 # How much more a shingle seen once weighs than one that every document has.
 RARITY_WEIGHT = 0.25
 FOLLOWERS_PER_TASK = 512
-NEXT_CLASSES = 4
+# Share by which bounds on sums of weights are loosened, for rounding.
+ROUNDING = 1e-6
 
 
 def _bucket_of(hashes: np.ndarray) -> np.ndarray:
@@ -254,17 +256,9 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
             "candidate-texts",
         )
         grouped = in_buckets.select("node", F.struct("doc_id", "node").alias("label"))
-        tested, turn = pairs.select("node", "other"), 0
-        while True:
-            found = stored(_verified(pairs, texts, weight_of_bucket, similarity), "links")
-            if found.isEmpty():
-                break
-            grouped = linked_classes(grouped, found)
-            turn += 1
-            pairs = stored(_between_classes(members, grouped, tested, turn), "pairs")
-            if pairs.isEmpty():
-                break
-            tested = tested.unionByName(pairs.select("node", "other"))
+        grouped = linked_classes(grouped, stored(_verified(pairs, texts, weight_of_bucket, similarity), "links"))
+        pairs = stored(_possible_pairs(members, grouped, texts, weight_of_bucket, similarity), "pairs")
+        grouped = linked_classes(grouped, stored(_verified(pairs, texts, weight_of_bucket, similarity), "links"))
         labels = labels.join(grouped.withColumnRenamed("label", "linked"), "node", "left").select(
             "node", F.coalesce("linked", "label").alias("label"))
     known = signed.select("doc_id", "node")
@@ -273,22 +267,62 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
         "doc_id", "node", F.coalesce("label", own).alias("leader"))
 
 
-def _between_classes(members: DataFrame, grouped: DataFrame, tested: DataFrame, turn: int) -> DataFrame:
-    """Untested pairs (node, other, size) of texts that share a bucket but no class yet."""
-    drawn = F.xxhash64("node", F.lit(turn))
-    classes = (
-        members.join(grouped, "node").groupBy("band", "key", "label")
-        .agg(F.min(F.struct(drawn.alias("draw"), "node")).alias("drawn"))
+def _rarest_shingles(batches: Iterator[pa.RecordBatch], weight_of_bucket, rarity, similarity: float) -> Iterator[pa.RecordBatch]:
+    """Each text's shingles, rarest first, while those from there on can still make another text alike.
+
+    ``rest`` is the weight of the shingle and all that follow it, ``total`` that of the text.
+    """
+    for chunk in words.chunks(batches):
+        rows, hashes, counts = words.counted_shingles(words.find_words(chunk.column("text")))
+        buckets = _bucket_of(hashes)
+        order = np.lexsort((hashes, -rarity.value[buckets], rows))
+        rows, hashes = rows[order].astype(np.int64), hashes[order]
+        weights = (counts * weight_of_bucket.value[buckets].astype(np.float64))[order]
+        totals = np.bincount(rows, weights, minlength=chunk.num_rows)
+        rest = np.cumsum(totals)[rows] - np.cumsum(weights) + weights
+        kept = np.flatnonzero(rest >= (similarity - ROUNDING) * totals[rows])
+        at = pa.array(rows[kept])
+        yield pa.RecordBatch.from_arrays(
+            [chunk.column("node").take(at), chunk.column("class").take(at), pa.array(hashes[kept].astype(np.int64)),
+             pa.array(rest[kept]), pa.array(totals[rows[kept]])],
+            ["node", "class", "shingle", "rest", "total"])
+
+
+def _possible_pairs(members: DataFrame, grouped: DataFrame, texts: DataFrame, weight_of_bucket, similarity: float) -> DataFrame:
+    """All pairs (node, other, size) of different classes that can be alike, of texts whose buckets hold several classes.
+
+    At the rarest shingle that two texts share, neither can have more in common with
+    the other than its weight from there on.  One text of each pair is outside the
+    largest class that has the shingle, so a large class is never paired with itself.
+    """
+    labelled = members.join(grouped.select("node", F.xxhash64("label").alias("class")), "node")
+    several = labelled.groupBy("band", "key").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a != b")
+    left = look_up(labelled, several.select("band", "key"), ["band", "key"], F.col("node")).select("node", "class").distinct()
+    left = stored(left.join(texts, "node"), "texts-left")
+    rarity = shared_array(texts.sparkSession, shingle_weights(left))
+    rarest = stored(
+        left.select("node", "class", "text").mapInArrow(
+            lambda b: _rarest_shingles(b, weight_of_bucket, rarity, similarity),
+            "node binary, class long, shingle long, rest double, total double"),
+        "rarest-shingles")
+    shared = (
+        rarest.groupBy("shingle", "class").agg(F.count("*").alias("n")).groupBy("shingle")
+        .agg(F.max_by("class", "n").alias("largest"), F.sum("n").alias("size"), F.count("*").alias("classes"))
+        .where("classes > 1").drop("classes")
     )
-    order = Window.partitionBy("band", "key").orderBy("drawn")
-    nexts = [F.lead("drawn.node", k).over(order) for k in range(1, NEXT_CLASSES + 1)]
+    rarest = stored(
+        look_up(rarest, shared, ["shingle"], F.col("node"))
+        .withColumn("copies", F.ceil(F.col("size") / FOLLOWERS_PER_TASK).cast("int")),
+        "shared-shingles")
+    others = rarest.where("class != largest").select(
+        "shingle", F.col("node").alias("other"), F.col("class").alias("other_class"), F.col("rest").alias("other_rest"),
+        F.col("total").alias("other_total"), F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
+    least_common = (similarity / (1 + similarity) - ROUNDING) * (F.col("total") + F.col("other_total"))
     return (
-        classes.select(F.col("drawn.node").alias("node"), F.array(*nexts).alias("nexts"))
-        .select("node", F.explode("nexts").alias("other")).where("other is not null")
-        .select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")).distinct()
-        .join(tested, ["node", "other"], "left_anti")
-        .join(tested.select(F.col("node").alias("other"), F.col("other").alias("node")), ["node", "other"], "left_anti")
-        .withColumn("size", F.lit(1).cast("long"))
+        rarest.withColumn("copy", F.pmod(F.hash("node"), F.col("copies"))).join(others, ["shingle", "copy"])
+        .where("class != other_class and (class = largest or node < other)")
+        .where(F.least("rest", "other_rest") >= least_common)
+        .groupBy("node", "other").agg(F.max("size").alias("size"))
     )
 
 

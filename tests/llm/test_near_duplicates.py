@@ -45,6 +45,12 @@ def test_groups_equal_all_pairs(spark, plain_text):
     assert all(want[i] == want[f] for i, f in enumerate(found))  # nothing is put together that should not be
 
 
+def test_pairs_are_found_among_many_texts_with_a_common_passage(spark, plain_text):
+    passage = plain_text(170, seed=-1)
+    texts = [f"{passage} {plain_text(15, seed=i // 2)} {plain_text(15, seed=1_000 + i)}" for i in range(400)]
+    assert classes(spark, texts) == [i - i % 2 for i in range(400)]
+
+
 def test_weighted_jaccard_equals_plain_sums(plain_text):
     a, b = plain_text(50) + " a b c d e a b c d e", plain_text(30) + " a b c d e"
     weight = np.linspace(1, 2, near_duplicates.FREQUENCY_BUCKETS)
