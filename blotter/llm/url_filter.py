@@ -27,7 +27,7 @@ STEPS_AT_ONCE = 4
 # Propagation ends when a few steps move less than this share of all rank.
 SETTLED = 0.01
 # A host is blocked if distrust makes up more than this share of what reaches it.
-MOST_DISTRUST = 0.75
+MOST_DISTRUST = 0.5
 
 
 @dataclass(frozen=True)

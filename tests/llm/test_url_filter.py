@@ -32,6 +32,13 @@ def test_distrust_flows_to_those_who_link_to_blocked_hosts(spark):
     assert [judged(spark, urls, links)[i].verdict for i in range(5)] == ["allow", "block", "block", "allow", "allow"]
 
 
+def test_more_distrust_than_trust_blocks(spark):
+    urls = ["http://good.org/", "http://spam.com/", "http://torn.net/", "http://friend.net/"]
+    links = [(urls[0], urls[2]), (urls[0], urls[3]), (urls[2], urls[1])]
+    found = judged(spark, urls, links)[2]
+    assert 0.6 < found.distrust < 0.7 and found.verdict == "block"
+
+
 def test_ranks_equal_a_plain_loop(spark):
     hosts = [f"h{i}.net" for i in range(12)]
     links = [(f"http://{hosts[i]}/", f"http://{hosts[(i * k + 1) % 12]}/") for i in range(12) for k in (2, 3, 5)]
