@@ -48,7 +48,7 @@ def _rounds(reverse: bool) -> Column:
 
 
 def permuted_pair(
-    left: Column, right: Column, n_left: int, n_right: int, key: str, purpose: str, reverse: bool = False
+    left: Column, right: Column, n_left: int | Column, n_right: int | Column, key: str, purpose: str, reverse: bool = False
 ) -> Column:
     """Keyed permutation of all pairs below (n_left, n_right), as struct(left, right).
 
@@ -58,7 +58,7 @@ def permuted_pair(
     sign = -1 if reverse else 1
 
     def turn(state: Column, i: Column) -> Column:
-        def moved(side: str, other: str, n: int) -> Column:
+        def moved(side: str, other: str, n: int | Column) -> Column:
             digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit(purpose), i, state[other]), 256)
             drawn = F.conv(F.substring(digest, 1, 15), 16, 10).cast("long") % n
             return F.pmod(state[side] + sign * drawn, F.lit(n)).cast("long")
@@ -131,17 +131,20 @@ def card_pseudonym(value: Column, key: str, reverse: bool = False) -> Column:
 
 
 def phone_pseudonym(value: Column, key: str, reverse: bool = False) -> Column:
-    """Country code and punctuation stay; area code and exchange stay in 200 to 999."""
+    """Country code and punctuation stay; area code and exchange each stay below 200 or in 200 to 999."""
     layout = r"^(.*?)(\d{3})(\D{1,2})(\d{3})(\D)(\d{4})$"
     part = lambda i: F.regexp_extract(value, layout, i)
     area, exchange, line = (part(i).cast("long") for i in (2, 4, 6))
-    plain = (area >= 200) & (exchange >= 200)
-    moved = permuted_pair(area - 200, (exchange - 200) * 10_000 + line, 800, 8_000_000, key, "phone", reverse)
+    first = lambda code: F.when(code >= 200, 200).otherwise(0)
+    codes = lambda code: F.when(code >= 200, 800).otherwise(200)
+    moved = permuted_pair(
+        area - first(area), (exchange - first(exchange)) * 10_000 + line,
+        codes(area), codes(exchange) * 10_000, key, "phone", reverse)
     build = lambda m: F.concat(
-        part(1), (m["left"] + 200).cast("string"), part(3),
-        (F.floor(m["right"] / 10_000) + 200).cast("string"), part(5),
+        part(1), F.lpad((m["left"] + first(area)).cast("string"), 3, "0"), part(3),
+        F.lpad((F.floor(m["right"] / 10_000) + first(exchange)).cast("string"), 3, "0"), part(5),
         F.lpad((m["right"] % 10_000).cast("string"), 4, "0"))
-    return F.when(plain, _let(moved, build)).otherwise(value)
+    return F.when(value.rlike(layout), _let(moved, build)).otherwise(value)
 
 
 def social_security_pseudonym(value: Column, key: str, reverse: bool = False) -> Column:
