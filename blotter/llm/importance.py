@@ -25,7 +25,7 @@ from blotter.llm.frames import shared_array, stored
 from blotter.session import read_table
 
 BUCKETS = 1 << 20
-# Labelled documents that the two models are fitted on, about.
+# Labelled documents that the target model is fitted on, about.
 FITTED_DOCUMENTS = 20_000
 PRIOR_COUNT = 0.5
 # Standard deviations by which an n-gram's frequencies must differ.
@@ -139,15 +139,16 @@ def resampled(docs: DataFrame, ratios: np.ndarray, size: int | None = None, seed
     return drawn.where(F.col("priority") >= least) if size and least is not None else drawn.limit(0)
 
 
-def labelled_examples(docs: DataFrame, labels: DataFrame, documents: int = FITTED_DOCUMENTS) -> DataFrame:
-    """(text, is_target) of about ``documents`` labelled texts; good and harmless ones are the target."""
+def examples(docs: DataFrame, labels: DataFrame, documents: int = FITTED_DOCUMENTS) -> DataFrame:
+    """(text, is_target) of every document; the target are the good and harmless ones of about ``documents`` labelled."""
     share = min(1.0, documents / max(labels.count(), 1))
     sample = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).groupBy("doc_id").agg(
         F.min((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("is_target"))
-    return docs.select("doc_id", "text").join(F.broadcast(sample.where("is_target is not null")), "doc_id")
+    return docs.select("doc_id", "text").join(F.broadcast(sample.where("is_target")), "doc_id", "left").select(
+        "text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
 
 
 def documents_like_good_ones(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sample of the corpus that reads like its documents labelled good and not toxic."""
     docs = read_table(spark, data_dir, "documents")
-    return resampled(docs, log_ratios(labelled_examples(docs, read_table(spark, data_dir, "labels"))))
+    return resampled(docs, log_ratios(examples(docs, read_table(spark, data_dir, "labels"))))

@@ -27,6 +27,12 @@ def test_unlike_documents_are_left_out(corpus):
     assert wanted >= 235 and others <= 5
 
 
+def test_raw_text_without_labels_counts(spark, corpus):
+    labels = corpus.where("is_target").select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    weighed = importance.weighed(corpus, importance.log_ratios(importance.examples(corpus, labels))).join(corpus, "doc_id")
+    assert weighed.where("not is_target").agg(F.max("log_importance")).first()[0] < -2
+
+
 def test_sample_size_is_exact_and_draws_follow_importance(spark):
     docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "good").alias("text"))
     ratios = np.zeros(importance.BUCKETS, np.float32)
