@@ -28,7 +28,7 @@ ROUNDS = 8
 
 _EMAIL = r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,8}"
 _ACCESS_KEY = r"A[KS]IA(?=[A-Z]*[0-9])[A-Z0-9]{16}(?!\w)"
-_NAMED_SECRET = r"""(?:password|passwd|secret|token|api_key) ?[=:] ?["']?(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{8,128}"""
+_NAMED_SECRET = r"""(?i:password|passwd|secret|token|api_key) ?[=:] ?["']?(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{8,128}"""
 _IPV4 = r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\w]|\.\d)"
 _DATE = r"(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\w/-])"
 _SOCIAL_SECURITY = r"\d{3}-\d{2}-\d{4}(?![\w-])"
