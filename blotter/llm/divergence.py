@@ -35,7 +35,7 @@ TOP_TERMS = 200
 GROUPS_PER_BLOCK = 32
 TERMS_PER_BLOCK = 8_192
 # A task's table of terms is handed on when it holds this many.
-TERMS_HELD = 200_000
+TERMS_HELD = 400_000
 
 # Terms are runs of ASCII letters and of all bytes beyond ASCII; A to Z are lower-cased.
 _TERM_BYTES = bytes(
@@ -68,14 +68,20 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from (rows(group, *counts) for group, counts in held.items())
 
 
-def term_counts(docs: DataFrame) -> DataFrame:
-    """(lang, source, term, n, documents): occurrences of each term in a group, and documents that hold it.
+def kept_terms(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """(lang, source, term, n, lang_n): occurrences in the group and the language, of terms in enough documents of it.
 
-    Each group has one row more, whose term is null.
+    Each group has one row more, whose term is null.  Rows are dealt out once, by
+    language and term, for the counts of groups and languages alike.
     """
     schema = "lang string, source string, term string, n long, documents long"
-    return docs.select(*(F.col(c).cast("string") for c in ("lang", "source", "text"))).mapInArrow(_count_terms, schema).groupBy(
-        "lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    counted = docs.select(*(F.col(c).cast("string") for c in ("lang", "source", "text"))).mapInArrow(_count_terms, schema)
+    same_term = Window.partitionBy("lang", "term")
+    return (
+        counted.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+        .select("lang", "source", "term", "n", F.sum("n").over(same_term).alias("lang_n"), F.sum("documents").over(same_term).alias("held_by"))
+        .where((F.col("held_by") >= min_documents) | F.col("term").isNull()).drop("held_by")
+    )
 
 
 def _whole(a: Column, b: Column) -> Column:
@@ -146,25 +152,21 @@ def divergence_of_sources(
     the ``top_terms`` terms that add most to the divergence from the language, of those
     that the source uses more.  Terms count that ``min_documents`` of the language hold.
     """
-    counts = stored(term_counts(docs), "term-counts")
-    same_term = Window.partitionBy("lang", "term")
-    known = stored(
-        counts.where("term is not null").select(
-            "lang", "source", "term", "n", F.sum("n").over(same_term).alias("lang_n"), F.sum("documents").over(same_term).alias("held_by"))
-        .where(F.col("held_by") >= min_documents), "kept-terms")
+    counts = stored(kept_terms(docs, min_documents), "kept-terms")
+    known = counts.where("term is not null")
     languages = known.groupBy("lang", "term").agg(F.max("lang_n").alias("n")).groupBy("lang").agg(
         F.count("*").alias("kept_terms"), F.sum("n").alias("lang_n"))
     sizes = known.groupBy("lang", "source").agg(F.sum("n").alias("n"))
     groups = counts.where("term is null").select("lang", "source").join(sizes, ["lang", "source"], "left").join(languages, "lang", "left")
     per_language = Window.partitionBy("lang")
-    kept_terms, n_groups = F.coalesce("kept_terms", F.lit(0)), F.count("*").over(per_language)
+    kept, n_groups = F.coalesce("kept_terms", F.lit(0)), F.count("*").over(per_language)
     groups = stored(groups.select(
-        "lang", "source", kept_terms.alias("kept_terms"),
+        "lang", "source", kept.alias("kept_terms"),
         # Without any kept term every total would be 0; all divergences are 0 then.
-        F.greatest(F.coalesce("n", F.lit(0)) + kept_terms, F.lit(1)).alias("total"),
-        (F.col("lang_n") + kept_terms).alias("lang_total"),
+        F.greatest(F.coalesce("n", F.lit(0)) + kept, F.lit(1)).alias("total"),
+        (F.col("lang_n") + kept).alias("lang_total"),
         F.ceil(n_groups / groups_per_block).alias("blocks"),
-        F.greatest(F.ceil(kept_terms / terms_per_block), F.lit(1)).alias("slices"),
+        F.greatest(F.ceil(kept / terms_per_block), F.lit(1)).alias("slices"),
     ).withColumn("block", F.pmod(F.xxhash64("source"), F.col("blocks"))), "groups")
 
     rows = look_up(known, groups, ["lang", "source"], F.col("term"))

@@ -55,42 +55,32 @@ def cuts(tokens: int, capacity: int) -> list[int]:
 
 
 def encoded_pieces(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, vocabulary: str = VOCABULARY) -> DataFrame:
-    """(doc_id, piece, start, length, ids): the tokens of all documents, cut to fit into sequences."""
+    """(doc_id, piece, start, length, ids, ids_crc32): the tokens of all documents, cut to fit into sequences.
+
+    The checksum is that of the ids as 32-bit little-endian integers.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(vocabulary).encode_ordinary
         for batch in batches:
             for at in range(0, batch.num_rows, 128):
                 part = batch.slice(at, 128)
-                ids = [np.array([*token_ids(text or "", encode), END_MARK], np.int32) for text in part.column("text").to_pylist()]
+                ids = [np.array([*token_ids(text or "", encode), END_MARK], "<i4") for text in part.column("text").to_pylist()]
                 begins = [cuts(len(own), capacity) for own in ids]
                 rows = np.repeat(np.arange(len(ids)), [len(own) for own in begins])
                 starts = np.concatenate(begins).astype(np.int64)
                 pieces = np.concatenate([np.arange(len(own), dtype=np.int32) for own in begins])
                 lengths = np.concatenate([np.diff([*own, len(i)]) for own, i in zip(begins, ids)]).astype(np.int64)
                 ends = np.append(0, np.cumsum(lengths)).astype(np.int32)
+                tokens = np.concatenate(ids)
+                sums = [zlib.crc32(tokens[a:b]) for a, b in zip(ends[:-1], ends[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(pa.array(rows)), pa.array(pieces), pa.array(starts), pa.array(lengths),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))],
-                    ["doc_id", "piece", "start", "length", "ids"])
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens)), pa.array(sums, pa.int64())],
+                    ["doc_id", "piece", "start", "length", "ids", "ids_crc32"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {id_type}, piece int, start long, length long, ids array<int>")
-
-
-def with_digests(pieces: DataFrame) -> DataFrame:
-    """The pieces with a checksum, ``ids_crc32`` over 32-bit little-endian ids, in place of their ids."""
-    kept = [f for f in pieces.schema if f.name not in ("ids", "ids_crc32")]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("ids")
-            values, ends = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
-            sums = [zlib.crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(f.name) for f in kept), pa.array(sums, pa.int64())], [*(f.name for f in kept), "ids_crc32"])
-
-    return pieces.mapInArrow(run, T.StructType([*kept, T.StructField("ids_crc32", T.LongType())]))
+        run, f"doc_id {id_type}, piece int, start long, length long, ids array<int>, ids_crc32 long")
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
@@ -216,4 +206,4 @@ def packed(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document with a checksum of its tokens and its place in a sequence."""
-    return packed(with_digests(encoded_pieces(read_table(spark, data_dir, "documents"))))
+    return packed(encoded_pieces(read_table(spark, data_dir, "documents")).drop("ids"))

@@ -2,6 +2,8 @@
 
 import itertools
 import math
+import struct
+import zlib
 
 import numpy as np
 import pytest
@@ -67,6 +69,7 @@ def test_tokens_survive_the_round_trip(spark, odd_documents, no_documents):
     rows = packing.packed(pieces, 512).collect()
     check_places(rows, 512)
     assert all(len(r.ids) == r.length and (r.length == 512 or r.piece == 0) for r in rows)
+    assert all(r.ids_crc32 == zlib.crc32(struct.pack(f"<{r.length}I", *r.ids)) for r in rows)
     documents, current = [], None
     for r in pieces.collect():  # pieces of one document follow each other
         if r.piece == 0:
@@ -77,7 +80,6 @@ def test_tokens_survive_the_round_trip(spark, odd_documents, no_documents):
     assert all(ids[-1] == packing.END_MARK for ids in documents)
     assert [encode.decode(ids[:-1]) for ids in documents] == [t or "" for t in texts]
     assert packing.packed(packing.encoded_pieces(no_documents)).isEmpty()
-    assert packing.with_digests(pieces).columns == ["doc_id", "piece", "start", "length", "ids_crc32"]
 
 
 def test_special_token_in_a_text_is_one_token():
