@@ -8,14 +8,17 @@ candidate pair is checked by its exact weighted Jaccard similarity.
 
 Groups are never expanded into all their pairs.  Equal texts count as one text
 first.  In every band bucket, texts are compared with the bucket's most central
-text, the one that shares the most buckets with others, which for a group of
-edited copies is close to their origin.  Texts of buckets that still hold several classes
-are then searched in full: of each text, its rarest shingles are looked up, so many
-that no alike text can lack them all, and every pair of different classes that meets
-there is compared unless its weights rule it out.
+text, the one that shares the most buckets with others.  Edited copies of one origin
+differ from each other about twice as much as from the origin, so the text most alike
+to a central text is closer to the origin still: all are compared with that one as
+well.  Texts of buckets that hold several classes even then are searched in full: of
+each text, its rarest shingles are looked up, so many that no alike text can lack them
+all, and every pair of different classes that meets there is compared unless its
+weights rule it out.
 
 Odd input: rows with null text are a class each; texts without any word match
-equal texts only; repeated rows come back as often as they came.
+equal texts only; repeated rows come back as often as they came.  A null doc_id is
+larger than any other, so it leads a class only if no document in it has one.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import text as words
@@ -122,6 +125,11 @@ def signatures(rows: np.ndarray, hashes: np.ndarray, weights: np.ndarray) -> tup
     return rows[firsts], bands.view(np.int64)
 
 
+def _id() -> Column:
+    """A document's id as a value that can be joined on and ordered, null ids last."""
+    return F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id").alias("id")
+
+
 def _sign(batches: Iterator[pa.RecordBatch], weight_of_bucket) -> Iterator[pa.RecordBatch]:
     for chunk in words.chunks(batches):
         rows, hashes, counts = words.counted_shingles(words.find_words(chunk.column("text")))
@@ -129,8 +137,7 @@ def _sign(batches: Iterator[pa.RecordBatch], weight_of_bucket) -> Iterator[pa.Re
         sizes = np.zeros(chunk.num_rows + 1, np.int32)
         sizes[present + 1] = BANDS
         lists = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes, dtype=np.int32)), pa.array(bands.ravel()))
-        yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), chunk.column("node"), lists],
-                                         ["doc_id", "node", "bands"])
+        yield pa.RecordBatch.from_arrays([chunk.column("id"), chunk.column("node"), lists], ["id", "node", "bands"])
 
 
 def weighted_jaccard(left: pa.Array, right: pa.Array, weight_of_bucket: np.ndarray) -> np.ndarray:
@@ -149,11 +156,13 @@ def weighted_jaccard(left: pa.Array, right: pa.Array, weight_of_bucket: np.ndarr
 def _verify(batches: Iterator[pa.RecordBatch], weight_of_bucket, similarity: float) -> Iterator[pa.RecordBatch]:
     for chunk in words.chunks(batches):
         alike = weighted_jaccard(chunk.column("text"), chunk.column("other_text"), weight_of_bucket.value)
-        yield chunk.select(["node", "other"]).filter(pa.array(alike >= similarity))
+        compared = pa.RecordBatch.from_arrays(
+            [chunk.column("node"), chunk.column("other"), pa.array(alike)], ["node", "other", "alike"])
+        yield compared.filter(pa.array(alike >= similarity))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, weight_of_bucket, similarity: float) -> DataFrame:
-    """The pairs (node, other, size) whose texts are alike, as (node, other).
+    """The pairs (node, other, size) whose texts are alike, as (node, other, alike).
 
     ``other`` may be shared by very many pairs.  Its text is repeated once for
     every few hundred of them, so that no task has to take them all.
@@ -170,7 +179,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, weight_of_bucket, similarity:
         spread.withColumn("copy", F.pmod(F.hash("node"), F.col("copies")))
         .join(texts, "node").join(others, ["other", "copies", "copy"])
         .select("node", "other", "text", "other_text")
-        .mapInArrow(lambda b: _verify(b, weight_of_bucket, similarity), "node binary, other binary")
+        .mapInArrow(lambda b: _verify(b, weight_of_bucket, similarity), "node binary, other binary, alike double")
     )
 
 
@@ -187,7 +196,7 @@ def connected(links: DataFrame) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("high").alias("low"), F.col("low").alias("high")))
         nearest = both.groupBy("low").agg(F.min("high").alias("near"))
         higher = (
-            both.where("high > low").join(nearest, "low")
+            look_up(both.where("high > low"), nearest, ["low"], F.col("high"))
             .select(F.least("low", "near").alias("low"), "high").distinct()
         )
         smallest = higher.groupBy("high").agg(F.min("low").alias("root"))
@@ -206,13 +215,22 @@ def linked_classes(labels: DataFrame, links: DataFrame) -> DataFrame:
     ``labels``: (node, label), one row per node; ``links``: (node, other).  Only
     classes with links take part in the search for what is connected.
     """
-    between = (
-        links.join(labels.withColumnRenamed("label", "a"), "node")
-        .join(labels.select(F.col("node").alias("other"), F.col("label").alias("b")), "other")
-    )
+    between = look_up(
+        links.select("node", "other"), labels.withColumnRenamed("label", "a"), ["node"], F.col("other"))
+    between = look_up(
+        between, labels.select(F.col("node").alias("other"), F.col("label").alias("b")), ["other"], F.col("node"))
     return stored(
-        labels.join(connected(between), "label", "left").select("node", F.coalesce("root", "label").alias("label")),
-        "labels")
+        look_up(labels, connected(between), ["label"], F.col("node"), "left")
+        .select("node", F.coalesce("root", "label").alias("label")), "labels")
+
+
+def _with_nearest(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs (node, other, size) of all texts compared with a central text and the text most alike to that one."""
+    nearest = links.groupBy("other").agg(F.max(F.struct("alike", "node"))["node"].alias("nearest"))
+    return (
+        look_up(pairs, nearest, ["other"], F.col("node")).where("node != nearest")
+        .groupBy("node", F.col("nearest").alias("other")).agg(F.max("size").alias("size"))
+    )
 
 
 def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -222,16 +240,16 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     the class's smallest doc_id and that document's node.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text", F.unhex(F.md5("text")).alias("node"))
+    docs = docs.select(_id(), "text", F.unhex(F.md5("text")).alias("node"))
     weight_of_bucket = shared_array(spark, shingle_weights(docs))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+    id_type = docs.schema["id"].dataType.simpleString()
     signed = stored(
-        docs.mapInArrow(lambda b: _sign(b, weight_of_bucket), f"doc_id {id_type}, node binary, bands array<long>"),
+        docs.mapInArrow(lambda b: _sign(b, weight_of_bucket), f"id {id_type}, node binary, bands array<long>"),
         "signatures",
     )
     nodes = stored(
         signed.where("node is not null").groupBy("node")
-        .agg(F.min("doc_id").alias("doc_id"), F.max("bands").alias("bands")),
+        .agg(F.min("id").alias("id"), F.max("bands").alias("bands")),
         "texts",
     )
     members = nodes.select("node", F.posexplode("bands").alias("band", "key"))
@@ -248,23 +266,25 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
         .groupBy("node", "other").agg(F.max("size").alias("size")),
         "pairs",
     )
-    labels = nodes.select("node", F.struct("doc_id", "node").alias("label"))
+    labels = nodes.select("node", F.struct("id", "node").alias("label"))
     if not pairs.isEmpty():
-        in_buckets = members.select("node").distinct().join(nodes.select("node", "doc_id"), "node")
+        in_buckets = members.select("node").distinct().join(nodes.select("node", "id"), "node")
         texts = stored(
-            docs.join(in_buckets, ["node", "doc_id"]).groupBy("node").agg(F.first("text").alias("text")),
+            docs.join(in_buckets, ["node", "id"]).groupBy("node").agg(F.first("text").alias("text")),
             "candidate-texts",
         )
-        grouped = in_buckets.select("node", F.struct("doc_id", "node").alias("label"))
-        grouped = linked_classes(grouped, stored(_verified(pairs, texts, weight_of_bucket, similarity), "links"))
+        links = stored(_verified(pairs, texts, weight_of_bucket, similarity), "links")
+        nearer = stored(_with_nearest(pairs, links), "pairs")
+        links = links.unionByName(stored(_verified(nearer, texts, weight_of_bucket, similarity), "links"))
+        grouped = linked_classes(in_buckets.select("node", F.struct("id", "node").alias("label")), links)
         pairs = stored(_possible_pairs(members, grouped, texts, weight_of_bucket, similarity), "pairs")
         grouped = linked_classes(grouped, stored(_verified(pairs, texts, weight_of_bucket, similarity), "links"))
         labels = labels.join(grouped.withColumnRenamed("label", "linked"), "node", "left").select(
             "node", F.coalesce("linked", "label").alias("label"))
-    known = signed.select("doc_id", "node")
-    own = F.struct("doc_id", "node")
-    return look_up(known, labels, ["node"], F.col("doc_id"), "left").select(
-        "doc_id", "node", F.coalesce("label", own).alias("leader"))
+    known = signed.select("id", "node")
+    return look_up(known, labels, ["node"], F.col("id"), "left").withColumn(
+        "leader", F.coalesce("label", F.struct("id", "node"))).select(
+        "id.doc_id", "node", F.struct("leader.id.doc_id", "leader.node").alias("leader"))
 
 
 def _rarest_shingles(batches: Iterator[pa.RecordBatch], weight_of_bucket, rarity, similarity: float) -> Iterator[pa.RecordBatch]:
@@ -328,12 +348,12 @@ def _possible_pairs(members: DataFrame, grouped: DataFrame, texts: DataFrame, we
 
 def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The documents without near-duplicates: of each class, its smallest doc_id stays."""
-    packed = docs.select("doc_id", F.unhex(F.md5("text")).alias("node"), F.struct("*").alias("row"))
+    packed = docs.select(_id(), F.unhex(F.md5("text")).alias("node"), F.struct("*").alias("row"))
     leaders = (
-        duplicate_classes(docs, similarity).where("node is not null")
-        .select(F.col("leader.doc_id").alias("doc_id"), F.col("leader.node").alias("node")).distinct()
+        duplicate_classes(docs, similarity).where("node is not null").select("leader.doc_id", "leader.node")
+        .select(_id(), "node").distinct()
     )
-    kept = packed.join(leaders, ["doc_id", "node"]).groupBy("doc_id", "node").agg(F.first("row").alias("row"))
+    kept = packed.join(leaders, ["id", "node"]).groupBy("id", "node").agg(F.first("row").alias("row"))
     return kept.select("row.*").unionByName(docs.where("text is null"))
 
 

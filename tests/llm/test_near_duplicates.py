@@ -51,6 +51,32 @@ def test_pairs_are_found_among_many_texts_with_a_common_passage(spark, plain_tex
     assert classes(spark, texts) == [i - i % 2 for i in range(400)]
 
 
+def test_documents_without_an_id_stay_and_lead_only_each_other(spark, plain_text):
+    a, b, c = (plain_text(90, seed) for seed in (1, 2, 3))
+    docs = spark.createDataFrame([(None, a), (7, a), (None, edits(b, 0.01, 1)), (None, b), (None, c)], "doc_id long, text string")
+    kept = [tuple(r) for r in near_duplicates.keep_one_of_each(docs).collect()]
+    assert (7, a) in kept and (None, c) in kept and len(kept) == 3
+
+
+def test_edited_copies_of_one_origin_are_found_without_comparing_all_of_them(spark, plain_text, monkeypatch):
+    """Copies alike to their origin form one class; the others are alone, and few pairs remain for the full search."""
+    origin = plain_text(400, seed=1)
+    texts = [origin] + [edits(origin, 0.002 * (i % 40), i) for i in range(1, 600)]
+    compared = []
+    possible = near_duplicates._possible_pairs
+
+    def counted(*given):
+        compared.append(possible(*given))
+        return compared[-1]
+
+    monkeypatch.setattr(near_duplicates, "_possible_pairs", counted)
+    found = classes(spark, texts)
+    weight = near_duplicates.shingle_weights(spark.createDataFrame([(t,) for t in texts], "text string"))
+    alike = near_duplicates.weighted_jaccard(pa.array([origin] * len(texts)), pa.array(texts), weight)
+    assert np.mean((np.array(found) == 0) == (alike >= near_duplicates.SIMILARITY)) > 0.98
+    assert compared[0].count() < 10 * len(texts)
+
+
 def test_weighted_jaccard_equals_plain_sums(plain_text):
     a, b = plain_text(50) + " a b c d e a b c d e", plain_text(30) + " a b c d e"
     weight = np.linspace(1, 2, near_duplicates.FREQUENCY_BUCKETS)
@@ -75,7 +101,8 @@ def test_odd_documents(odd_documents, no_documents):
     kept = near_duplicates.keep_one_of_each(odd_documents)
     assert kept.columns == odd_documents.columns
     ids = sorted((r.doc_id is None, r.doc_id or 0) for r in kept.collect())
-    assert [i for null, i in ids if not null] == [0, 0, 1, 2, 3, 4, 5, 7, 8]
+    # Of the two rows without an id, one has no text; both stay.
+    assert ids == [(False, i) for i in (0, 0, 1, 2, 3, 4, 5, 7, 8)] + [(True, 0)] * 2
     found = near_duplicates.duplicate_classes(odd_documents)
     assert found.count() == odd_documents.count()
     assert {r.leader.doc_id for r in found.where("doc_id in (5, 6)").collect()} == {5}
