@@ -43,6 +43,8 @@ FREQUENCY_BUCKETS = 1 << 18
 # How much more a shingle seen once weighs than one that every document has.
 RARITY_WEIGHT = 0.25
 FOLLOWERS_PER_TASK = 512
+# By so many shingles before it, a shared shingle is told from the first one that two texts share.
+SHINGLES_BEFORE = 4
 # Share by which bounds on sums of weights are loosened, for rounding.
 ROUNDING = 1e-6
 
@@ -290,7 +292,8 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
 def _rarest_shingles(batches: Iterator[pa.RecordBatch], weight_of_bucket, rarity, similarity: float) -> Iterator[pa.RecordBatch]:
     """Each text's shingles, rarest first, while those from there on can still make another text alike.
 
-    ``rest`` is the weight of the shingle and all that follow it, ``total`` that of the text.
+    ``rest`` is the weight of the shingle and all that follow it, ``total`` that of the text,
+    ``before`` the few shingles in front of it.
     """
     for chunk in words.chunks(batches):
         rows, hashes, counts = words.counted_shingles(words.find_words(chunk.column("text")))
@@ -302,18 +305,23 @@ def _rarest_shingles(batches: Iterator[pa.RecordBatch], weight_of_bucket, rarity
         rest = np.cumsum(totals)[rows] - np.cumsum(weights) + weights
         kept = np.flatnonzero(rest >= (similarity - ROUNDING) * totals[rows])
         at = pa.array(rows[kept])
+        back = kept[:, None] - np.arange(1, SHINGLES_BEFORE + 1)
+        own = (back >= 0) & (rows[back] == rows[kept][:, None])
+        before = pa.array(hashes[back].astype(np.int64).ravel(), mask=~own.ravel())
+        ends = pa.array(np.arange(len(kept) + 1, dtype=np.int32) * SHINGLES_BEFORE)
         yield pa.RecordBatch.from_arrays(
             [chunk.column("node").take(at), chunk.column("class").take(at), pa.array(hashes[kept].astype(np.int64)),
-             pa.array(rest[kept]), pa.array(totals[rows[kept]])],
-            ["node", "class", "shingle", "rest", "total"])
+             pa.array(rest[kept]), pa.array(totals[rows[kept]]), pa.ListArray.from_arrays(ends, before)],
+            ["node", "class", "shingle", "rest", "total", "before"])
 
 
 def _possible_pairs(members: DataFrame, grouped: DataFrame, texts: DataFrame, weight_of_bucket, similarity: float) -> DataFrame:
     """All pairs (node, other, size) of different classes that can be alike, of texts whose buckets hold several classes.
 
     At the rarest shingle that two texts share, neither can have more in common with
-    the other than its weight from there on.  One text of each pair is outside the
-    largest class that has the shingle, so a large class is never paired with itself.
+    the other than its weight from there on.  Two texts that share a shingle just before
+    another one have met there already.  One text of each pair is outside the largest
+    class that has the shingle, so a large class is never paired with itself.
     """
     labelled = members.join(grouped.select("node", F.xxhash64("label").alias("class")), "node")
     several = labelled.groupBy("band", "key").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a != b")
@@ -323,7 +331,7 @@ def _possible_pairs(members: DataFrame, grouped: DataFrame, texts: DataFrame, we
     rarest = stored(
         left.select("node", "class", "text").mapInArrow(
             lambda b: _rarest_shingles(b, weight_of_bucket, rarity, similarity),
-            "node binary, class long, shingle long, rest double, total double"),
+            "node binary, class long, shingle long, rest double, total double, before array<long>"),
         "rarest-shingles")
     shared = (
         rarest.groupBy("shingle", "class").agg(F.count("*").alias("n")).groupBy("shingle")
@@ -336,12 +344,13 @@ def _possible_pairs(members: DataFrame, grouped: DataFrame, texts: DataFrame, we
         "shared-shingles")
     others = rarest.where("class != largest").select(
         "shingle", F.col("node").alias("other"), F.col("class").alias("other_class"), F.col("rest").alias("other_rest"),
-        F.col("total").alias("other_total"), F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
+        F.col("total").alias("other_total"), F.col("before").alias("other_before"), F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
     least_common = (similarity / (1 + similarity) - ROUNDING) * (F.col("total") + F.col("other_total"))
     return (
         rarest.withColumn("copy", F.pmod(F.hash("node"), F.col("copies"))).join(others, ["shingle", "copy"])
         .where("class != other_class and (class = largest or node < other)")
         .where(F.least("rest", "other_rest") >= least_common)
+        .where(~F.coalesce(F.arrays_overlap("before", "other_before"), F.lit(False)))
         .groupBy("node", "other").agg(F.max("size").alias("size"))
     )
 
