@@ -169,7 +169,7 @@ def _file_columns(lines: DataFrame) -> list[str]:
 
 def quarantined_lines(classified: DataFrame) -> DataFrame:
     """Lines that are neither blank, header nor a good record, exactly as stored."""
-    return classified.where(F.col("_kind") == "bad").select("file_name", "line_no", "line")
+    return classified.where(F.col("_kind") == "bad").select(*_file_columns(classified), "line_no", "line")
 
 
 def file_summary(classified: DataFrame) -> DataFrame:

@@ -25,9 +25,7 @@ def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
 
 def _norm(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return round(v, 6)
+        return ("nan",) if math.isnan(v) else v
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
@@ -36,7 +34,11 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if not isinstance(x, tuple) else str(x)) for x in row)
+    """Order of rows; floats are rounded, so that tiny differences don't change it."""
+    def plain(x):
+        return str(x) if isinstance(x, tuple) else round(x, 6) if isinstance(x, float) else x
+
+    return tuple((x is None, str(type(x)), plain(x)) for x in row)
 
 
 def normalized(rows) -> list[tuple]:

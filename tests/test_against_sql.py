@@ -7,7 +7,7 @@ import pytest
 
 from compare import assert_same
 
-MODULES = ("warehouse", "cleaning", "reports", "audits", "status")
+MODULES = ("warehouse", "cleaning", "reports", "audits", "status", "patterns", "caseload", "members")
 
 
 def _cases():
