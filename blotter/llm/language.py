@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import text as words
+from blotter.llm.frames import stored
+from blotter.operators.facts import sized_broadcast
 from blotter.session import read_table
 
 UNKNOWN = "und"
@@ -121,12 +123,15 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def labelled_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> list[tuple[str, np.ndarray, np.ndarray]]:
-    """About ``per_language`` documents of every label, as (lang, buckets, shares)."""
+    """About ``per_language`` documents of every label, as (lang, buckets, shares).
+
+    The shares, one row a label, go to the documents, so that no text is moved to draw the sample.
+    """
     labelled = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    shares = labelled.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
+    shares = stored(labelled.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share")), "shares")
     drawn = F.pmod(F.xxhash64("doc_id", "lang"), F.lit(1 << 20)) / float(1 << 20)
     sample = (
-        labelled.join(shares, "lang").where(drawn < F.col("share")).select("lang", "text")
+        labelled.join(sized_broadcast(shares, shares.count()), "lang").where(drawn < F.col("share")).select("lang", "text")
         .mapInArrow(_bags, "lang string, buckets array<int>, counts array<float>").toArrow()
     )
     bags = []

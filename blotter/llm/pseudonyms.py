@@ -15,6 +15,7 @@ data comes back unchanged.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +31,7 @@ _EMAIL = r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){
 _ACCESS_KEY = r"A[KS]IA(?=[A-Z]*[0-9])[A-Z0-9]{16}(?!\w)"
 _NAMED_SECRET = r"""(?i:password|passwd|secret|token|api_key) ?[=:] ?["']?(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{8,128}"""
 _IPV4 = r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\w]|\.\d)"
-_DATE = r"(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\w/-])"
+_DATE = r"(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?:(?=T\d)|(?![\w/-]))"
 _SOCIAL_SECURITY = r"\d{3}-\d{2}-\d{4}(?![\w-])"
 _CARD = r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)|3\d{3}[ -]?\d{6}[ -]?\d{5}(?!\w)"
 _PHONE = r"(?:\+?\d{1,3}[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
@@ -234,8 +235,11 @@ def with_pseudonyms(docs: DataFrame, key: str) -> DataFrame:
 
 
 def session_key(spark: SparkSession) -> str:
-    """The secret key from the session's settings; an example key where none is set."""
-    return spark.conf.get(KEY_CONF, EXAMPLE_KEY)
+    """The secret key from the session's settings; an example key, with a warning, where none is set."""
+    key = spark.conf.get(KEY_CONF, None)
+    if not key:
+        warnings.warn(f"{KEY_CONF} is not set: anyone can reverse pseudonyms made with the example key")
+    return key or EXAMPLE_KEY
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Rules name a host and a path.  Pages that no rule fits are judged by the company
 their host keeps: trust flows from hosts with allowed pages along links between
 hosts, distrust flows from hosts with blocked pages against them, both as
-personalised PageRank.  A host that gets more distrust than trust is blocked.
+personalised PageRank.  A host that gets more distrust than trust is blocked, each
+measured as a share of its kind: rank is lost where links end, which differs by kind.
 
 Odd input: a null url and one without ``://`` have an empty host and path; no rule
 fits them, and they are allowed like any host that neither trust nor distrust
@@ -25,7 +26,7 @@ ALLOW, BLOCK = "allow", "block"
 FOLLOWED = 0.85  # share of a host's rank that it passes on over its links
 STEPS_AT_ONCE = 4
 # Propagation ends when a few steps move less than this share of all rank.
-SETTLED = 0.01
+SETTLED = 0.001
 # A host is blocked if distrust makes up more than this share of what reaches it.
 MOST_DISTRUST = 0.5
 
@@ -130,7 +131,10 @@ def judged(pages: DataFrame, links: DataFrame, rules: list[UrlRule]) -> DataFram
     seeds = counts.join(F.broadcast(totals), "ruled").select(
         F.when(F.col("ruled") == ALLOW, "trust").otherwise("distrust").alias("kind"), "host",
         (F.col("n") / F.col("total")).alias("seed"))
-    hosts = host_ranks(seeds, links).where("trust + distrust > 0").select(
+    ranks = host_ranks(seeds, links)
+    sums = ranks.agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")).first()
+    shares = {kind: F.col(kind) / F.lit(sums[kind] or 1.0) for kind in ("trust", "distrust")}
+    hosts = ranks.withColumns(shares).where("trust + distrust > 0").select(
         "host", (F.col("distrust") / (F.col("trust") + F.col("distrust"))).alias("distrust"))
     by_company = F.when(F.col("distrust") > MOST_DISTRUST, BLOCK).otherwise(ALLOW)
     return look_up(ruled, hosts, ["host"], F.struct("page_id", "path"), "left").select(

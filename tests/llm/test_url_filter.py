@@ -39,6 +39,19 @@ def test_more_distrust_than_trust_blocks(spark):
     assert 0.6 < found.distrust < 0.7 and found.verdict == "block"
 
 
+def test_distrust_lost_in_dead_ends_still_counts(spark):
+    """Nobody links to most blocked hosts, so half of all distrust is lost there, but no trust is."""
+    urls = ["http://good.org/", "http://spam.com/", "http://torn.net/", *(f"http://{i}.spam.com/" for i in range(3))]
+    links = [(urls[0], urls[2]), (urls[2], urls[0]), (urls[2], urls[1]), (urls[0], urls[0])]
+    found = judged(spark, urls, links)[2]
+    ranks = {r.host: r for r in url_filter.host_ranks(
+        spark.createDataFrame([("trust", "good.org", 1.0), *[("distrust", h, 0.25) for h in ("spam.com", "0.spam.com", "1.spam.com", "2.spam.com")]],
+                              "kind string, host string, seed double"),
+        spark.createDataFrame(links, "from_url string, to_url string")).collect()}
+    trust, distrust = (ranks["torn.net"][k] / sum(r[k] for r in ranks.values()) for k in ("trust", "distrust"))
+    assert found.distrust == pytest.approx(distrust / (trust + distrust), abs=1e-6)
+
+
 def test_ranks_equal_a_plain_loop(spark):
     hosts = [f"h{i}.net" for i in range(12)]
     links = [(f"http://{hosts[i]}/", f"http://{hosts[(i * k + 1) % 12]}/") for i in range(12) for k in (2, 3, 5)]
