@@ -89,7 +89,7 @@ def incident_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, table_path(spark, "current_incidents", data_dir), ["dr_no"], incidents.schema
     )
     table.merge(incidents, current_incidents)
-    return table.read()
+    return _delivered_in(table.read(), incidents)
 
 
 def status_update_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,12 @@ def status_update_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     present = present_status(current_incidents(incidents), distinct_updates(updates))
     table = KeyedTable(spark, table_path(spark, "present_status", data_dir), ["dr_no"], present.schema)
     table.merge(present, latest_merged)
-    return table.read()
+    return _delivered_in(table.read(), incidents)
+
+
+def _delivered_in(rows: DataFrame, incidents: DataFrame) -> DataFrame:
+    """The rows of incidents that ``incidents`` holds; the stored table may know others from earlier deliveries."""
+    return rows.join(incidents.select("dr_no").distinct(), "dr_no", "left_semi").select(*rows.columns)
 
 
 def latest_merged(rows: DataFrame) -> DataFrame:

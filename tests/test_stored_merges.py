@@ -35,6 +35,14 @@ def test_current_incidents_are_merged_once(spark, folder):
         assert sorted(tuple(r) for r in found) == [(1, 1), (2, 3)]
 
 
+def test_only_incidents_of_the_input_come_back(spark, folder):
+    """The stored tables know incident 2 from the delivery before."""
+    assert status.incident_current_upsert(spark, folder).count() == status.status_update_merge(spark, folder).count() == 2
+    write_tables(spark, folder, incident_reports=incidents(spark, [{"row_seq": 9, "dr_no": 1, "received_at": AT}]))
+    assert [r.row_seq for r in status.incident_current_upsert(spark, folder).collect()] == [9]
+    assert [r.dr_no for r in status.status_update_merge(spark, folder).collect()] == [1]
+
+
 def test_age_bands_can_be_written(spark, folder, tmp_path):
     victim_age_bands(spark, folder).write.parquet(str(tmp_path / "bands"))
     assert {r.Age_Band for r in spark.read.parquet(str(tmp_path / "bands")).collect()} == {"30-40"}
