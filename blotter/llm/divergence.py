@@ -76,7 +76,8 @@ def kept_terms(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame
     """
     schema = "lang string, source string, term string, n long, documents long"
     counted = docs.select(*(F.col(c).cast("string") for c in ("lang", "source", "text"))).mapInArrow(_count_terms, schema)
-    same_term = Window.partitionBy("lang", "term")
+    # Rows are sorted by term first: most comparisons end at its first letters.
+    same_term = Window.partitionBy("term", "lang")
     return (
         counted.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
         .select("lang", "source", "term", "n", F.sum("n").over(same_term).alias("lang_n"), F.sum("documents").over(same_term).alias("held_by"))
