@@ -3,11 +3,17 @@
 Rows live in partition folders: hash buckets of the key by default, or any
 column the caller derives (an arrival day, a bucket of a parent key).  A
 merge reads only the partitions its batch touches, resolves each key from
-the stored rows plus the batch, checkpoints the result (so the write never
-reads the folders it replaces) and overwrites just those partitions with
-Spark's dynamic partition overwrite.  Resolution is a pure function of the
-rows seen (for example, latest version wins), so re-applying a batch, or
-applying batches in another order, leaves the same table.
+the stored rows plus the batch, checkpoints the result and writes just those
+partitions.  Resolution is a pure function of the rows seen (for example,
+latest version wins), so re-applying a batch, or applying batches in another
+order, leaves the same table.
+
+Every partition has two slots.  A merge fills the slot that readers do not use
+and then writes a commit record, which names the slot in use of every partition.
+Records alternate between two folders in the same way, and one counts only once it
+is complete.  A job that stops at any point thus leaves the table as it was after
+the last complete merge, and the table never takes more than twice its size.
+One job at a time may merge into a table.
 """
 
 from __future__ import annotations
@@ -21,7 +27,9 @@ from pyspark.sql import types as T
 from blotter.session import materialize
 
 PART_COL = "_part"
+SLOT_COL = "_slot"
 INCOMING_COL = "_incoming"
+RECORD_SCHEMA = f"commit long, {PART_COL} string, {SLOT_COL} int"
 # Above this many touched partitions a merge joins against them instead of listing them;
 # both ways read the same rows, those of the null partition included.
 MAX_LISTED_PARTITIONS = 100_000
@@ -32,14 +40,23 @@ def bucket_of(key_cols: list[str], buckets: int) -> Column:
     return F.pmod(F.hash(*[F.col(c) for c in key_cols]), F.lit(buckets)).cast("int")
 
 
-def path_has_partitions(spark: SparkSession, path: str) -> bool:
-    """True once at least one partition folder has been committed below ``path``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return False
-    return any(st.getPath().getName().startswith(PART_COL + "=") for st in fs.listStatus(hpath))
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True if a Spark job has written the folder ``path`` to its end."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def _named(names: list[str | None]) -> Column:
+    """Whether a row's partition is one of ``names``."""
+    named = F.col(PART_COL).isin([name for name in names if name is not None])
+    return F.col(PART_COL).isNull() | named if None in names else named
+
+
+def _in_free_slot(rows: DataFrame, slots: DataFrame) -> DataFrame:
+    """Add the slot that the row's partition does not use now."""
+    used = slots.select(F.col(PART_COL).alias("_name"), F.col(SLOT_COL).alias("_used"))
+    free = F.coalesce(1 - F.col("_used"), F.lit(0)).alias(SLOT_COL)
+    return rows.join(used, F.col(PART_COL).eqNullSafe(F.col("_name")), "left").select(*rows.columns, free)
 
 
 class KeyedTable:
@@ -64,18 +81,43 @@ class KeyedTable:
         self._partition_by = partition_by or (lambda: bucket_of(self.key, self.buckets))
 
     def partition_value(self) -> Column:
-        return self._partition_by()
+        return self._partition_by().cast("string")
 
-    def exists(self) -> bool:
-        return path_has_partitions(self.spark, self.path)
+    def _record_path(self, commit: int) -> str:
+        return f"{self.path}/record{commit % 2}"
+
+    def _complete_records(self) -> list[str]:
+        return [path for path in map(self._record_path, (0, 1)) if is_complete(self.spark, path)]
 
-    def read(self, with_partition: bool = False) -> DataFrame:
-        """The stored rows (empty before the first write)."""
+    def exists(self) -> bool:
+        return bool(self._complete_records())
+
+    def _last_commit(self) -> tuple[int, int, DataFrame | None]:
+        """The last commit's number, how many partitions it names, and their slots (None before the first)."""
+        paths = self._complete_records()
+        if not paths:
+            return 0, 0, None
+        records = self.spark.read.schema(RECORD_SCHEMA).parquet(*paths)
+        commit, size = max(map(tuple, records.groupBy("commit").count().collect()), default=(0, 0))
+        return commit, size, records.where(F.col("commit") == commit).drop("commit")
+
+    def read(self, with_partition: bool = False, only: list[str | None] | None = None) -> DataFrame:
+        """The stored rows, of the partitions ``only`` if given (empty before the first write)."""
         cols = self.schema.fieldNames() + ([PART_COL] if with_partition else [])
-        if not self.exists():
+        _, size, slots = self._last_commit()
+        if not size:
             empty = self.spark.createDataFrame([], self.schema)
             return empty.withColumn(PART_COL, self.partition_value()).select(*cols)
-        return self.spark.read.parquet(self.path).select(*cols)
+        folders = T.StructType([*self.schema, T.StructField(PART_COL, T.StringType()), T.StructField(SLOT_COL, T.IntegerType())])
+        rows = self.spark.read.schema(folders).parquet(f"{self.path}/rows")
+        if size > self.max_listed:
+            used = materialize(slots).select(F.col(PART_COL).alias("_name"), F.col(SLOT_COL).alias("_used"))
+            in_use = F.col(PART_COL).eqNullSafe(F.col("_name")) & (F.col(SLOT_COL) == F.col("_used"))
+            rows = rows if only is None else rows.where(_named(only))
+            return rows.join(used, in_use, "left_semi").select(*cols)
+        listed = (slots if only is None else slots.where(_named(only))).collect()
+        first, second = (_named([r[PART_COL] for r in listed if r[SLOT_COL] == slot]) for slot in (0, 1))
+        return rows.where(((F.col(SLOT_COL) == 0) & first) | ((F.col(SLOT_COL) == 1) & second)).select(*cols)
 
     def read_partitions(self, touched: DataFrame) -> DataFrame:
         """Stored rows of the partitions listed in ``touched`` (one ``_part`` column).
@@ -86,15 +128,11 @@ class KeyedTable:
         reads only those folders.  A join against ``touched`` would not prune:
         dynamic pruning needs a selective filter on the small side.
         """
-        stored = self.read(with_partition=True)
         if touched.count() > self.max_listed:
-            names = touched.select(F.col(PART_COL).cast("string").alias("_name"))
-            return stored.join(names, F.col(PART_COL).cast("string").eqNullSafe(F.col("_name")), "left_semi")
-        values = [row[0] for row in touched.distinct().collect()]
-        named = F.col(PART_COL).cast("string").isin([str(v) for v in values if v is not None])
-        if any(v is None for v in values):
-            named = named | F.col(PART_COL).isNull()
-        return stored.where(named)
+            stored = self.read(with_partition=True)
+            names = touched.select(F.col(PART_COL).alias("_name"))
+            return stored.join(names, F.col(PART_COL).eqNullSafe(F.col("_name")), "left_semi")
+        return self.read(with_partition=True, only=[row[0] for row in touched.distinct().collect()])
 
     def _listed(self, names: DataFrame) -> DataFrame:
         """Distinct partition names, computed once for reuse by later reads.
@@ -113,15 +151,35 @@ class KeyedTable:
         so callers can reuse them without listing and reading the table again.
         """
         ready = materialize(rows.select(*self.schema.fieldNames(), PART_COL))
+        commit, _, slots = self._last_commit()
+        names = ready.select(PART_COL).distinct()
+        if slots is None:
+            placed, record = ready.withColumn(SLOT_COL, F.lit(0)), names.withColumn(SLOT_COL, F.lit(0))
+        else:
+            placed = _in_free_slot(ready, slots)
+            untouched = slots.join(
+                names.select(F.col(PART_COL).alias("_name")), F.col(PART_COL).eqNullSafe(F.col("_name")), "left_anti")
+            record = untouched.unionByName(_in_free_slot(names, slots))
         (
-            ready.repartition(PART_COL)
+            placed.repartition(PART_COL)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PART_COL)
-            .parquet(self.path)
+            .partitionBy(SLOT_COL, PART_COL)
+            .parquet(f"{self.path}/rows")
         )
+        self._commit(record, commit + 1)
         return ready
 
+    def _commit(self, record: DataFrame, commit: int) -> None:
+        """Make readers use the slots in ``record``, one row per partition, from now on."""
+        (
+            record.select(F.lit(commit).cast("long").alias("commit"), PART_COL, SLOT_COL).coalesce(1)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .parquet(self._record_path(commit))
+        )
+
     def merge(self, batch: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Merge ``batch``: ``resolve`` maps stored-plus-new rows to one row per key.
 

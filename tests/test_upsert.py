@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from blotter.operators.upsert import KeyedTable
 from blotter.operators.versions import current_incidents
 from incidents import incidents
@@ -36,7 +39,6 @@ def test_batches_and_order_do_not_matter(spark, scratch_dir):
 
 
 def test_touched_partitions_are_pruned_in_the_scan(spark, scratch_dir):
-    from pyspark.sql import functions as F
     from pyspark.sql import types as T
 
     from blotter.operators.upsert import PART_COL
@@ -57,8 +59,6 @@ def test_touched_partitions_are_pruned_in_the_scan(spark, scratch_dir):
 
 
 def test_merges_keep_null_partitions_above_and_below_the_listing_bound(spark, scratch_dir):
-    from pyspark.sql import functions as F
-
     from blotter.operators.upsert import INCOMING_COL
 
     def newest(rows):
@@ -73,3 +73,36 @@ def test_merges_keep_null_partitions_above_and_below_the_listing_bound(spark, sc
         table.merge(spark.createDataFrame([(5, None), (3, "b")], first.schema), newest)
         results.append(sorted((r.k, r.day) for r in table.read().collect()))
     assert results[0] == results[1] == [(1, "a"), (2, None), (3, "b"), (4, None), (5, None)]
+
+
+@pytest.mark.parametrize("step", ["rows", "record"])
+def test_a_stop_while_merging_loses_nothing(spark, scratch_dir, monkeypatch, step):
+    """Stops after the new rows are written, or halfway through the commit record; then the batch comes again."""
+    def newest(rows):
+        return rows.groupBy("k").agg(F.max("v").alias("v"))
+
+    def stored():
+        return sorted(tuple(r) for r in table.read().collect())
+
+    batches = [spark.createDataFrame(rows, "k long, v long") for rows in ([(1, 1), (2, 1), (3, 1)], [(1, 2)], [(2, 3), (4, 3)])]
+    table = KeyedTable(spark, f"{scratch_dir}/stopped-{step}", ["k"], batches[0].schema, buckets=2)
+    table.merge(batches[0], newest)
+    table.merge(batches[1], newest)
+    before = stored()
+    assert before == [(1, 2), (2, 1), (3, 1)]
+
+    def stop(record, commit):
+        if step == "record":
+            # What a stopped job leaves: the older record is gone and the new one has no end marker.
+            record.limit(0).write.mode("overwrite").option(
+                "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(table._record_path(commit))
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(table, "_commit", stop)
+        with pytest.raises(RuntimeError):
+            table.merge(batches[2], newest)
+    assert stored() == before
+    for _ in range(2):
+        table.merge(batches[2], newest)
+        assert stored() == [(1, 2), (2, 3), (3, 1), (4, 3)]
