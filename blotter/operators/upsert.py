@@ -97,9 +97,10 @@ class KeyedTable:
         paths = self._complete_records()
         if not paths:
             return 0, 0, None
-        records = self.spark.read.schema(RECORD_SCHEMA).parquet(*paths)
-        commit, size = max(map(tuple, records.groupBy("commit").count().collect()), default=(0, 0))
-        return commit, size, records.where(F.col("commit") == commit).drop("commit")
+        record = self.spark.read.schema(RECORD_SCHEMA).parquet
+        commit, size = max(map(tuple, record(*paths).groupBy("commit").count().collect()), default=(0, 0))
+        # Only this record's folder is read from here on: the next commit replaces the other one.
+        return commit, size, record(self._record_path(commit)).drop("commit") if commit else None
 
     def read(self, with_partition: bool = False, only: list[str | None] | None = None) -> DataFrame:
         """The stored rows, of the partitions ``only`` if given (empty before the first write)."""
