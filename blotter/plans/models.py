@@ -28,9 +28,8 @@ HOLDOUT_PERCENT = 20
 
 def closure_examples(incidents: DataFrame, updates: DataFrame) -> DataFrame:
     """One labelled row per current incident: categorical features and ``arrest`` (0/1)."""
-    current = current_incidents(incidents)
-    status = present_status(current, distinct_updates(updates)).select("dr_no", "status")
-    rows = current.join(status.withColumnRenamed("status", "present"), "dr_no")
+    described = ("area", "crm_cd", "premis_cd", "weapon_used_cd", "vict_age", "time_occ")
+    rows = present_status(current_incidents(incidents), distinct_updates(updates), also=described)
 
     def as_text(c: str):
         return F.coalesce(F.col(c).cast("string"), F.lit("none"))
@@ -40,7 +39,7 @@ def closure_examples(incidents: DataFrame, updates: DataFrame) -> DataFrame:
         *[as_text(c).alias(c) for c in ("area", "crm_cd", "premis_cd", "weapon_used_cd")],
         age_band("vict_age").alias("victim_band"),
         F.coalesce(day_part(hhmm_hour("time_occ")), F.lit("none")).alias("day_part"),
-        F.coalesce(F.col("present").isin(*ARREST_STATUSES), F.lit(False)).cast("double").alias("arrest"),
+        F.coalesce(F.col("status").isin(*ARREST_STATUSES), F.lit(False)).cast("double").alias("arrest"),
     )
 
 

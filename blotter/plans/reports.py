@@ -208,11 +208,9 @@ def clearance_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area and occurrence year: incidents, arrests, closed cases and the arrest rate."""
     incidents = read_table(spark, data_dir, "incident_reports")
     updates = read_table(spark, data_dir, "status_updates")
-    current = current_incidents(incidents)
-    status = present_status(current, distinct_updates(updates)).select("dr_no", "status")
-    dated = current.select("dr_no", "area", F.year(parse_incident_date("date_occ")).alias("year"))
-    joined = dated.where(F.col("year").isNotNull()).join(status, "dr_no")
-    out = joined.groupBy("area", F.col("year").cast("int").alias("year")).agg(
+    current = current_incidents(incidents).withColumn("year", F.year(parse_incident_date("date_occ")))
+    dated = current.where(F.col("year").isNotNull())
+    out = present_status(dated, distinct_updates(updates), also=("area", "year")).groupBy("area", F.col("year").cast("int").alias("year")).agg(
         F.count(F.lit(1)).alias("incidents"),
         F.count(F.when(F.col("status").isin(*ARREST_STATUSES), True)).alias("arrests"),
         F.count(F.when(F.col("status") != OPEN_STATUS, True)).alias("closed"),

@@ -50,10 +50,13 @@ def update_summary(updates: DataFrame) -> DataFrame:
     )
 
 
-def present_status(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Present status of each current incident given its distinct status changes."""
+def present_status(current: DataFrame, updates: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Present status of each current incident given its distinct status changes.
+
+    Columns of ``current`` named in ``also`` are carried along, so callers need not join them back.
+    """
     summary = update_summary(updates)
-    joined = current.select("dr_no", "status", "status_desc").join(summary, "dr_no", "left")
+    joined = current.select("dr_no", "status", "status_desc", *also).join(summary, "dr_no", "left")
     won = F.col("_win").isNotNull()
     return joined.select(
         "dr_no",
@@ -61,6 +64,7 @@ def present_status(current: DataFrame, updates: DataFrame) -> DataFrame:
         F.when(won, F.col("_win.status_desc")).otherwise(F.col("status_desc")).alias("status_desc"),
         F.col("_win.changed_at").alias("status_changed_at"),
         F.coalesce(F.col("updates"), F.lit(0)).cast("long").alias("updates"),
+        *also,
     )
 
 
