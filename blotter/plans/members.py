@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import DEFAULT_FIRST_YEAR, calendar_first_day
-from blotter.operators.dimensions import DimensionSpec, date_dimension, extract_dimensions, grouping_set_id, time_dimension
+from blotter.operators.dimensions import date_dimension, extract_dimensions, grouping_set_id, time_dimension
 from blotter.operators.facts import sized_broadcast
 from blotter.plans.warehouse import EXTRACTED, Warehouse, build_warehouse, fact_weights, stage
 from blotter.session import materialize, read_table
@@ -65,21 +65,28 @@ def fact_members_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
-def with_member_values(wh: Warehouse, first_year: int = DEFAULT_FIRST_YEAR) -> DataFrame:
-    """Every fact with the values of its members in place of their keys.
+# Dimensions in the order in which reports show their values.
+REPORTED = ("Dim_Area", "Dim_Crime", "Dim_Victim", "Dim_Premis", "Dim_Weapon", "Dim_Status", "Dim_Location")
+MEMBER_VALUES = [name for table in REPORTED for spec in EXTRACTED if spec.table == table for name in spec.names]
+
 
-    Calendar days follow from their keys.  Members join by key alone, so those that
-    hold nulls are found as well.
+def joined_members(wh: Warehouse) -> DataFrame:
+    """Every fact with its keys and, under MEMBER_VALUES, the values of its extracted members.
+
+    Members join by key alone, so those that hold nulls are found as well.
     """
-    day = lambda key: F.date_add(F.lit(calendar_first_day(first_year)), (F.col(key) - 1).cast("int"))
-    wide = wh["Fact_Incidents"].join(F.broadcast(wh["Dim_Time"]), "Time_ID", "left")
+    wide = wh["Fact_Incidents"]
     for spec in EXTRACTED:
         wide = wide.join(sized_broadcast(wh[spec.table], wh.dimensions.member_counts[spec.table]), spec.key, "left")
-    by_table: dict[str, DimensionSpec] = {spec.table: spec for spec in EXTRACTED}
-    order = ("Dim_Area", "Dim_Crime", "Dim_Victim", "Dim_Premis", "Dim_Weapon", "Dim_Status", "Dim_Location")
-    return wide.select(
+    return wide
+
+
+def with_member_values(wh: Warehouse, first_year: int = DEFAULT_FIRST_YEAR) -> DataFrame:
+    """Every fact with the values of its members in place of their keys.  Calendar days follow from their keys."""
+    day = lambda key: F.date_add(F.lit(calendar_first_day(first_year)), (F.col(key) - 1).cast("int"))
+    return joined_members(wh).join(F.broadcast(wh["Dim_Time"]), "Time_ID", "left").select(
         "Fact_ID", "DR_NO", day("Date_Rptd_ID").alias("Date_Rptd"), day("Date_Occ_ID").alias("Date_Occ"),
-        "Hour", "Minute", "Time_Of_Day", *[name for table in order for name in by_table[table].names])
+        "Hour", "Minute", "Time_Of_Day", *MEMBER_VALUES)
 
 
 def incident_fact_wide(spark: SparkSession, data_dir: str) -> DataFrame:

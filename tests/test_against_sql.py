@@ -7,7 +7,7 @@ import pytest
 
 from compare import assert_same
 
-MODULES = ("warehouse", "cleaning", "reports", "audits", "status", "patterns", "caseload", "members", "projections")
+MODULES = ("warehouse", "cleaning", "reports", "audits", "status", "patterns", "caseload", "members", "projections", "series", "exports", "conformed")
 
 
 def _cases():
