@@ -170,7 +170,8 @@ def code_description_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resend_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents delivered in differing versions, with the sorted list of source columns that changed."""
-    versions = _incidents(spark, data_dir).select(*SOURCE_COLUMNS).distinct()
+    # Dealt by incident first, the rows stay in place for both steps that follow.
+    versions = _incidents(spark, data_dir).select(*SOURCE_COLUMNS).repartition("dr_no").distinct()
     aggs = [F.count(F.lit(1)).alias("versions")]
     for c in SOURCE_COLUMNS:
         aggs += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}"), F.count(c).alias(f"_n_{c}")]

@@ -349,7 +349,7 @@ def fact_fanout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
             dims[spec.table].groupBy(F.col(name).alias("_code"))
             .agg(F.count(F.lit(1)).alias(count_cols[spec.table]))
         )
-        per_code = F.broadcast(per_code) if dims.member_counts[spec.table] <= 2_000_000 else per_code
+        per_code = sized_broadcast(per_code, dims.member_counts[spec.table])
         rows = rows.join(per_code, rows[code].eqNullSafe(per_code["_code"]), "left").drop("_code")
     facts = F.lit(1).cast("long")
     for c in count_cols.values():
