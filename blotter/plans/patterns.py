@@ -46,6 +46,9 @@ def near_repeats(incidents: DataFrame, distance: int = REPEAT_DISTANCE, days: in
     at most two in each direction.  The points that fit into a cell are limited
     whatever the number of incidents, and an oversized join partition can be
     split, as its results are only added up afterwards.
+
+    Both joins are merge joins: after a checkpoint Spark takes the size of these
+    few columns from the compressed input, and would broadcast millions of rows.
     """
     place = ["crm_cd", "day", "x", "y"]
     known = materialize(incidents.select("dr_no", *place))
@@ -64,9 +67,9 @@ def near_repeats(incidents: DataFrame, distance: int = REPEAT_DISTANCE, days: in
         F.col("_day").between(F.col("day") - days, F.col("day") - 1)
         & (F.abs(F.col("x") - F.col("_x")) <= distance) & (F.abs(F.col("y") - F.col("_y")) <= distance)
     )
-    repeats = around.join(earlier, ["_crm_cd", "_cx", "_cy", "_cd"]).where(near).groupBy(*place).agg(
+    repeats = around.join(earlier.hint("merge"), ["_crm_cd", "_cx", "_cy", "_cd"]).where(near).groupBy(*place).agg(
         F.sum("n").alias("preceding"), F.max("_day").alias("_last"))
-    return known.join(repeats, place).select(
+    return known.join(repeats.hint("merge"), place).select(
         "dr_no", "crm_cd", "preceding", (F.col("day") - F.col("_last")).cast("int").alias("days_since"))
 
 

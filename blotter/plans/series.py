@@ -37,6 +37,7 @@ def series_links(incidents: DataFrame, distance: int = SERIES_DISTANCE, days: in
     one only.  Two cells side by side are linked once if any of their incidents are
     close; for that, a place in a cell needs only its first and last day.  So a
     crowded place makes as many links as it has incidents, not as it has pairs.
+    Joins are merge joins for the reason given in ``near_repeats``.
     """
     known = materialize(_by_method(incidents, distance, days))
     firsts = materialize(known.groupBy("cell").agg(F.min("dr_no").alias("first_no")))
@@ -44,7 +45,7 @@ def series_links(incidents: DataFrame, distance: int = SERIES_DISTANCE, days: in
         F.col("first_no").alias("a"), F.col("dr_no").alias("b"))
 
     places = materialize(
-        known.groupBy("cell", "x", "y").agg(F.min("day").alias("since"), F.max("day").alias("until")).join(firsts, "cell"))
+        known.groupBy("cell", "x", "y").agg(F.min("day").alias("since"), F.max("day").alias("until")).join(firsts.hint("merge"), "cell"))
     reach = lambda low, high, width: F.explode(F.sequence(F.floor(low / width), F.floor(high / width)))
     around = (
         places.withColumn("t", reach(F.col("since") - days, F.col("until") + days, days + 1))
@@ -61,13 +62,13 @@ def series_links(incidents: DataFrame, distance: int = SERIES_DISTANCE, days: in
         (F.abs(F.col("x") - F.col("_x")) <= distance) & (F.abs(F.col("y") - F.col("_y")) <= distance)
         & (F.col("_since") - F.col("until") <= days) & (F.col("since") - F.col("_until") <= days)
     )
-    return within.unionByName(around.join(others, "other").where(close).select("a", "b").distinct())
+    return within.unionByName(around.join(others.hint("merge"), "other").where(close).select("a", "b").distinct())
 
 
 def series(incidents: DataFrame, distance: int = SERIES_DISTANCE, days: int = SERIES_DAYS) -> DataFrame:
     """One row per incident that belongs to a series, with the series' size and first and last day."""
     members = connected(series_links(incidents, distance, days)).select(F.col("member").alias("dr_no"), F.col("root").alias("series_id"))
-    members = materialize(members.join(incidents.select("dr_no", "crm_cd", "day"), "dr_no"))
+    members = materialize(members.join(incidents.select("dr_no", "crm_cd", "day").hint("merge"), "dr_no"))
     sizes = members.groupBy("series_id").agg(
         F.count(F.lit(1)).alias("incidents"), F.date_from_unix_date(F.min("day")).alias("first_day"),
         F.date_from_unix_date(F.max("day")).alias("last_day"))

@@ -16,6 +16,13 @@ def test_near_repeats_count_only_earlier_days_within_reach(spark):
     assert found == {(3, 510, 3, 7), (4, 510, 2, 1), (5, 510, 2, 7)}
 
 
+def test_near_repeats_are_joined_without_broadcasts(spark):
+    """The rows to join grow with the incidents, and broadcast rows must fit into the driver's memory."""
+    repeats = patterns.near_repeats(patterns.located(incidents(spark, [{"dr_no": 1}, {"dr_no": 2, "date_occ": "03/04/2020 12:00:00 AM"}])))
+    assert repeats.count() == 1
+    assert "Broadcast" not in repeats._jdf.queryExecution().executedPlan().toString()
+
+
 def test_method_codes_pair_up_once_per_incident(spark, scratch_dir):
     rows = [{"dr_no": i, "mocodes": codes} for i, codes in enumerate(
         ["0100 0200", "0200 0100  0100 ", "0100", "0300 0200", None, "  ", ""])]
