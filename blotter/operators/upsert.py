@@ -145,22 +145,26 @@ class KeyedTable:
             return materialize(names)
         return self.spark.createDataFrame(names.collect(), names.schema)
 
-    def overwrite_partitions(self, rows: DataFrame) -> DataFrame:
+    def overwrite_partitions(self, rows: DataFrame, touched: DataFrame | None = None) -> DataFrame:
         """Replace the partitions present in ``rows`` (which carries ``_part``) with them.
 
-        Returns the written rows as computed before the write (checkpointed),
-        so callers can reuse them without listing and reading the table again.
+        With their names in ``touched`` (one ``_part`` column, each once) the rows go
+        straight to their files, even if they come from this table: its readers use
+        the other slot.  Without, they are checkpointed first to find the names.
+        Returns the stored rows of these partitions.
         """
-        ready = materialize(rows.select(*self.schema.fieldNames(), PART_COL))
+        rows = rows.select(*self.schema.fieldNames(), PART_COL)
+        if touched is None:
+            rows = materialize(rows)
+            touched = self._listed(rows.select(PART_COL).distinct())
         commit, _, slots = self._last_commit()
-        names = ready.select(PART_COL).distinct()
         if slots is None:
-            placed, record = ready.withColumn(SLOT_COL, F.lit(0)), names.withColumn(SLOT_COL, F.lit(0))
+            placed, record = rows.withColumn(SLOT_COL, F.lit(0)), touched.withColumn(SLOT_COL, F.lit(0))
         else:
-            placed = _in_free_slot(ready, slots)
+            placed = _in_free_slot(rows, slots)
             untouched = slots.join(
-                names.select(F.col(PART_COL).alias("_name")), F.col(PART_COL).eqNullSafe(F.col("_name")), "left_anti")
-            record = untouched.unionByName(_in_free_slot(names, slots))
+                touched.select(F.col(PART_COL).alias("_name")), F.col(PART_COL).eqNullSafe(F.col("_name")), "left_anti")
+            record = untouched.unionByName(_in_free_slot(touched, slots))
         (
             placed.repartition(PART_COL)
             .write.mode("overwrite")
@@ -169,7 +173,7 @@ class KeyedTable:
             .parquet(f"{self.path}/rows")
         )
         self._commit(record, commit + 1)
-        return ready
+        return self.read_partitions(touched)
 
     def _commit(self, record: DataFrame, commit: int) -> None:
         """Make readers use the slots in ``record``, one row per partition, from now on."""
@@ -185,8 +189,10 @@ class KeyedTable:
         """Merge ``batch``: ``resolve`` maps stored-plus-new rows to one row per key.
 
         Rows reach ``resolve`` with an ``INCOMING_COL`` flag (true for batch
-        rows) for resolutions where the batch wins.  Returns the distinct
-        partitions touched (a small DataFrame).
+        rows) for resolutions where the batch wins, and with their partition in
+        ``_part``.  They are dealt out by partition, so a resolution that groups by
+        ``_part`` and the key moves no row again.  Returns the distinct partitions
+        touched (a small DataFrame).
         """
         return self.merge_rows(batch, resolve)[0]
 
@@ -199,8 +205,8 @@ class KeyedTable:
         touched = self._listed(incoming.select(PART_COL).distinct())
         stored = self.read_partitions(touched).withColumn(INCOMING_COL, F.lit(False))
         combined = stored.unionByName(incoming.withColumn(INCOMING_COL, F.lit(True)))
-        resolved = resolve(combined)
+        resolved = resolve(combined.repartition(PART_COL))
         if PART_COL not in resolved.columns:
             resolved = resolved.withColumn(PART_COL, self.partition_value())
-        written = self.overwrite_partitions(resolved)
+        written = self.overwrite_partitions(resolved, touched)
         return touched, written

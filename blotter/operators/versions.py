@@ -32,8 +32,11 @@ def latest_per_key(
     )
 
 
-def current_incidents(incidents: DataFrame) -> DataFrame:
-    """The latest version of each incident number: latest ``received_at``, then larger ``row_seq``."""
+def current_incidents(incidents: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """The latest version of each incident number: latest ``received_at``, then larger ``row_seq``.
+
+    ``within`` names columns that all versions of an incident share and by which the rows are dealt out already.
+    """
     return latest_per_key(
-        incidents, ["dr_no"], [F.col("received_at").desc(), F.col("row_seq").desc()]
+        incidents, [*within, "dr_no"], [F.col("received_at").desc(), F.col("row_seq").desc()]
     )

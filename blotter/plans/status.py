@@ -14,10 +14,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.upsert import INCOMING_COL, KeyedTable
+from blotter.operators.facts import sized_broadcast
+from blotter.operators.upsert import INCOMING_COL, PART_COL, KeyedTable
 from blotter.operators.versions import current_incidents, drop_repeat_deliveries, latest_per_key
 from blotter.schema import INCIDENT_COLUMNS
-from blotter.session import read_table
+from blotter.session import materialize, read_table
 from blotter.sources.sinks import warehouse_dir
 
 SETTING_ACTIONS = ("UPDATE", "REOPEN")
@@ -92,7 +93,7 @@ def incident_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = KeyedTable(
         spark, table_path(spark, "current_incidents", data_dir), ["dr_no"], incidents.schema
     )
-    table.merge(incidents, current_incidents)
+    table.merge(incidents, latest_stored)
     return _delivered_in(table.read(), incidents)
 
 
@@ -106,14 +107,25 @@ def status_update_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _delivered_in(rows: DataFrame, incidents: DataFrame) -> DataFrame:
-    """The rows of incidents that ``incidents`` holds; the stored table may know others from earlier deliveries."""
-    return rows.join(incidents.select("dr_no").distinct(), "dr_no", "left_semi").select(*rows.columns)
+    """The rows of incidents that ``incidents`` holds; the stored table may know others from earlier deliveries.
+
+    Only incident numbers are compared.  The rows themselves move only if very many are to be left out.
+    """
+    numbered = rows.where("dr_no is not null")
+    others = materialize(numbered.select("dr_no").join(incidents.select("dr_no").hint("merge"), "dr_no", "left_anti"))
+    count = others.count()
+    return numbered.join(sized_broadcast(others, count), "dr_no", "left_anti").select(*rows.columns) if count else numbered
+
+
+def latest_stored(rows: DataFrame) -> DataFrame:
+    """The latest version of each incident among the rows of a merge."""
+    return current_incidents(rows, within=(PART_COL,))
 
 
 def latest_merged(rows: DataFrame) -> DataFrame:
     """One row per incident: the one just merged, else the stored one."""
     kept = F.max_by(F.struct(*PRESENT_STATUS_COLUMNS), INCOMING_COL)
-    return rows.groupBy("dr_no").agg(kept.alias("row")).select("row.*")
+    return rows.groupBy(PART_COL, "dr_no").agg(kept.alias("row")).select("row.*", PART_COL)
 
 
 def voided_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,3 +106,21 @@ def test_a_stop_while_merging_loses_nothing(spark, scratch_dir, monkeypatch, ste
     for _ in range(2):
         table.merge(batches[2], newest)
         assert stored() == [(1, 2), (2, 3), (3, 1), (4, 3)]
+
+
+def test_merged_rows_move_once(spark, scratch_dir, monkeypatch):
+    """Rows are dealt out by partition, resolved there and written, without a checkpoint in between."""
+    from blotter.operators import upsert
+    from blotter.plans.status import latest_stored
+
+    def no_checkpoint(df):
+        raise AssertionError("a merge stored its rows twice")
+
+    monkeypatch.setattr(upsert, "materialize", no_checkpoint)
+    rows = incidents(spark, _rows())
+    table = KeyedTable(spark, f"{scratch_dir}/once", ["dr_no"], rows.schema, buckets=4)
+    for _ in range(2):
+        table.merge(rows, latest_stored)
+    assert sorted(map(tuple, table.read().collect())) == sorted(map(tuple, current_incidents(rows).collect()))
+    dealt = rows.withColumn(upsert.PART_COL, table.partition_value()).repartition(upsert.PART_COL)
+    assert latest_stored(dealt)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
