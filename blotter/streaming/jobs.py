@@ -64,12 +64,14 @@ INCIDENT_NTZ_SCHEMA = T.StructType(
 STATUS_BUCKETS = 32
 
 
-def _file_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int):
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+def _file_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int | None):
+    """Arriving files; a batch takes all that wait, or at most ``files_per_batch``.
+
+    Every batch has a fixed cost, and merges rewrite what they touch: many small
+    batches take far longer than one large one over the same files.
+    """
+    stream = spark.readStream.schema(schema)
+    return (stream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else stream).parquet(landing)
 
 
 def _run(query_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -99,7 +101,7 @@ def start_feed_ingest(
     records_path: str,
     quarantine_path: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start (or resume) the streaming feed ingest over landing files of feed lines."""
@@ -183,7 +185,7 @@ def start_status_upsert(
     landing: str,
     root: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start (or resume) merging arriving status changes into present incident status."""
@@ -249,7 +251,7 @@ def start_area_day_counts(
     landing: str,
     root: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start (or resume) counting distinct deliveries per area and arrival day."""

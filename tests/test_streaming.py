@@ -1,6 +1,7 @@
 """Area/day delivery counts: repeats across batches count once, restarts do not double count."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -40,3 +41,17 @@ def test_counts_survive_repeats_and_restarts(spark, scratch_dir):
         (3, dt.date(2021, 6, 2), 2, 1),
         (4, dt.date(2021, 6, 1), 1, 1),
     ]
+
+
+def _batches(checkpoint):
+    return len([name for name in os.listdir(f"{checkpoint}/commits") if name.isdigit()])
+
+
+def test_all_waiting_feed_files_are_one_batch(spark, scratch_dir):
+    landing, records, bad, ckpt = (f"{scratch_dir}/{name}" for name in ("landing", "records", "quarantine", "ckpt"))
+    for n in range(5):
+        lines = [(f"{n}.csv", 1, "made up"), (f"{n}.csv", 2, "," * 27)]
+        spark.createDataFrame(lines, jobs.FEED_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    jobs.start_feed_ingest(spark, landing, records, bad, ckpt).awaitTermination()
+    assert _batches(ckpt) == 1
+    assert jobs.read_batches(spark, records).count() == jobs.read_batches(spark, bad).count() == 5
