@@ -30,8 +30,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.operators.upsert import INCOMING_COL, PART_COL, KeyedTable, bucket_of
-from blotter.operators.versions import current_incidents, latest_per_key
-from blotter.plans.status import PRESENT_STATUS_COLUMNS, present_status
+from blotter.operators.versions import latest_per_key
+from blotter.plans.status import PRESENT_STATUS_COLUMNS, latest_stored, present_status
 from blotter.schema import INCIDENT_SCHEMA
 from blotter.session import materialize
 from blotter.sources.feed import classify_lines, quarantined_lines, typed_records
@@ -150,7 +150,7 @@ def _status_tables(spark: SparkSession, root: str):
 def load_current_incidents(spark: SparkSession, incidents: DataFrame, root: str) -> None:
     """Merge incident deliveries into the current-incidents table and refresh present status."""
     current, log, status = _status_tables(spark, root)
-    touched = current.merge(incidents.select(*INCIDENT_NTZ_SCHEMA.fieldNames()), current_incidents)
+    touched = current.merge(incidents.select(*INCIDENT_NTZ_SCHEMA.fieldNames()), latest_stored)
     _refresh_status(current, log, status, touched)
 
 
@@ -160,11 +160,11 @@ def _refresh_status(current: KeyedTable, log: KeyedTable, status: KeyedTable, to
     incidents = current.read_partitions(touched)
     changes = log.read_partitions(touched) if changes is None else changes
     fresh = present_status(incidents, changes).withColumn(PART_COL, status.partition_value())
-    status.overwrite_partitions(fresh.select(*PRESENT_STATUS_COLUMNS, PART_COL))
+    status.overwrite_partitions(fresh.select(*PRESENT_STATUS_COLUMNS, PART_COL), touched)
 
 
 def _distinct_changes(rows: DataFrame) -> DataFrame:
-    return rows.dropDuplicates(["update_id"])
+    return rows.dropDuplicates([PART_COL, "update_id"])
 
 
 def status_batch_writer(root: str):
@@ -220,12 +220,12 @@ def _count_tables(spark: SparkSession, root: str):
 
 
 def _distinct_deliveries(rows: DataFrame) -> DataFrame:
-    return rows.dropDuplicates(["row_seq"])
+    return rows.dropDuplicates([PART_COL, "row_seq"])
 
 
 def _prefer_fresh(rows: DataFrame) -> DataFrame:
     """Recounted days replace their stored counts; other stored days stay."""
-    return latest_per_key(rows, ["area", "day"], [F.col(INCOMING_COL).desc()])
+    return latest_per_key(rows, [PART_COL, "area", "day"], [F.col(INCOMING_COL).desc()])
 
 
 def area_day_batch_writer(root: str):

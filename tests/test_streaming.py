@@ -55,3 +55,14 @@ def test_all_waiting_feed_files_are_one_batch(spark, scratch_dir):
     jobs.start_feed_ingest(spark, landing, records, bad, ckpt).awaitTermination()
     assert _batches(ckpt) == 1
     assert jobs.read_batches(spark, records).count() == jobs.read_batches(spark, bad).count() == 5
+
+
+def test_all_waiting_status_changes_are_merged_once(spark, scratch_dir):
+    landing, root, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/state", f"{scratch_dir}/ckpt"
+    jobs.load_current_incidents(spark, incidents(spark, [{"dr_no": 1}, {"dr_no": 2}]), root)
+    for n in (3, 1, 2):
+        change = (n, 1, "UPDATE", f"S{n}", None, dt.datetime(2021, 1, n), "RMS", None, None)
+        spark.createDataFrame([change, change], jobs.STATUS_UPDATE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    jobs.start_status_upsert(spark, landing, root, ckpt).awaitTermination()
+    assert _batches(ckpt) == 1
+    assert sorted((r.dr_no, r.status, r.updates) for r in jobs.read_present_status(spark, root).collect()) == [(1, "S3", 3), (2, "AA", 0)]
