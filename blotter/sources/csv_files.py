@@ -9,13 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.operators.facts import sized_broadcast
 from blotter.schema import DOUBLE_COLUMNS, LONG_COLUMNS, SOURCE_COLUMNS
+from blotter.session import materialize
 from blotter.sources.feed import HEADER_LINE, read_feed_files
 
 # Codes that files write with leading zeros, up to so many digits.
 PADDED_DIGITS = {"area": 2, "time_occ": 4, "rpt_dist_no": 4}
 # Bits of monotonically_increasing_id that count rows within a partition.
 _ROW_BITS = 33
+# Lines searched together for records that go on over a line break.
+BLOCK_LINES = 10_000
 
 
 def integer_field(value: Column, digits: int = 0) -> Column:
@@ -60,25 +64,37 @@ def write_incident_files(incidents: DataFrame, path: str) -> None:
     first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1)) == 0
     lines = incidents.select(record_line().alias("line")).select(
         F.when(first, F.concat(F.lit(HEADER_LINE + "\n"), "line")).otherwise(F.col("line")).alias("line"))
-    if incidents.isEmpty():
-        lines = spark.range(1).select(F.lit(HEADER_LINE).alias("line"))
     # A file cut off by a row limit would lack the header.
-    lines.write.mode("overwrite").option("lineSep", "\n").option("maxRecordsPerFile", 0).text(path)
+    write = lambda rows: rows.write.mode("overwrite").option("lineSep", "\n").option("maxRecordsPerFile", 0).text(path)
+    write(lines)
+    if spark.read.text(path).isEmpty():
+        write(spark.range(1).select(F.lit(HEADER_LINE).alias("line")))
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, block_lines: int = BLOCK_LINES) -> DataFrame:
     """(file_path, line): every record of the files at ``path`` as written, without headers.
 
-    A record goes on over a line break while a quote is open.  Only lines of such
-    records are put together; files are as large as one partition at most.
+    A record goes on over a line break while a quote is open.  Blocks of lines that
+    neither hold such a quote nor start within one are returned as they are; only
+    the lines of other blocks are moved to look for the records that go on.
     """
-    lines = read_feed_files(spark, path).withColumn("odd", (F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))) % 2)
-    earlier = Window.partitionBy("file_path").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    placed = lines.withColumn("before", F.coalesce(F.sum("odd").over(earlier), F.lit(0))).where("line_no > 1")
+    odd = (F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))) % 2
+    lines = read_feed_files(spark, path).withColumns({"odd": odd, "block": F.floor(F.col("line_no") / block_lines)})
+    earlier_blocks = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    broken = materialize(
+        lines.groupBy("file_path", "block").agg(F.sum("odd").alias("odds"))
+        .withColumn("base", F.coalesce(F.sum("odds").over(earlier_blocks), F.lit(0)))
+        .where("odds > 0 or base % 2 = 1").select("file_path", "block", "base"))
+    broken = sized_broadcast(broken, broken.count())
+    intact = lines.join(broken, ["file_path", "block"], "left_anti").where("line_no > 1").select("file_path", "line")
+
+    earlier = Window.partitionBy("file_path", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    placed = lines.join(broken, ["file_path", "block"]).withColumn(
+        "before", F.col("base") + F.coalesce(F.sum("odd").over(earlier), F.lit(0))).where("line_no > 1")
     whole = (F.col("odd") == 0) & (F.col("before") % 2 == 0)
     joined = (
         placed.where(~whole).groupBy("file_path", F.floor(F.col("before") / 2).alias("nth"))
         .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
         .select("file_path", F.array_join("parts.line", "\n").alias("line"))
     )
-    return placed.where(whole).select("file_path", "line").unionByName(joined)
+    return intact.unionByName(placed.where(whole).select("file_path", "line")).unionByName(joined)

@@ -45,6 +45,27 @@ def test_files_give_back_every_incident(spark, tmp_path):
             assert back[number][column] == (None if value == "" or value != value else value), (number, column)
 
 
+def test_records_go_on_over_any_number_of_blocks(spark, tmp_path):
+    path = str(tmp_path / "export")
+    broken = {3: "a\nb", 4: '"\n\n\n\n\n"', 9: "\n"}
+    rows = [{"dr_no": n, "location": broken.get(n, "ELM")} for n in range(1, 13)]
+    write_incident_files(incidents(spark, rows).coalesce(1), path)
+    want = sorted(r.line for r in read_records(spark, path).collect())
+    assert len(want) == 12 and sum("\n" in line for line in want) == 3
+    for block_lines in (1, 2, 3):
+        assert sorted(r.line for r in read_records(spark, path, block_lines).collect()) == want
+
+
+def test_records_without_line_breaks_are_not_moved(spark, tmp_path):
+    path = str(tmp_path / "export")
+    write_incident_files(incidents(spark, [{"dr_no": n} for n in range(1, 5)]), path)
+    records = read_records(spark, path)
+    assert records.count() == 4
+    records.collect()
+    plan = records._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "Window" not in plan
+
+
 def test_no_incidents_leave_a_header(spark, tmp_path):
     path = str(tmp_path / "export")
     write_incident_files(incidents(spark, []), path)
