@@ -109,15 +109,17 @@ class IncrementalWarehouse:
     def _write(self, name: str, run: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self._path(name, f"{RUN_COL}={run}"))
 
+    def _written(self, name: str, run: int) -> DataFrame:
+        return self.spark.read.parquet(self._path(name, f"{RUN_COL}={run}"))
+
     def refresh(self, incidents: DataFrame) -> int:
         """Run one refresh over ``incidents``; returns the committed run id (unchanged if nothing new)."""
         spark = self.spark
         last = self.last_run()
         run = last + 1
-        fresh = materialize(self._received_after(incidents, last))
-        if fresh.isEmpty():
+        staged = materialize(stage(self._received_after(incidents, last), also=("received_at",)))
+        if staged.isEmpty():
             return last
-        staged = materialize(stage(fresh))
         bucketing = bucketing_for(staged, "_ord", min_buckets=shuffle_partitions(spark))
 
         members, new_members, old_max = {}, {}, {}
@@ -128,8 +130,8 @@ class IncrementalWarehouse:
                 existing.agg(F.max(spec.key)).first()[0] or 0
             )
             added = self._new_members(first_seen[spec.table], spec, existing, old_max[spec.table], bucketing)
-            added = materialize(added)
             self._write(f"dims/{spec.table}", run, added)
+            added = self._written(f"dims/{spec.table}", run)
             new_members[spec.table] = added
             members[spec.table] = added if existing is None else existing.unionByName(added)
 
@@ -137,8 +139,8 @@ class IncrementalWarehouse:
         kept = in_calendar(staged)
         for spec in (s for s in EXTRACTED if s not in CODE_ONLY):
             kept = attach_key(kept, members[spec.table], spec, sizes[spec.table])
-        kept = materialize(kept.select(*KEPT_COLUMNS))
-        self._write("kept", run, kept)
+        self._write("kept", run, kept.select(*KEPT_COLUMNS))
+        kept = self._written("kept", run)
 
         facts = self._attach_codes(kept, members, sizes)
         earlier = self._committed("kept", None, last)
@@ -155,10 +157,9 @@ class IncrementalWarehouse:
         numbered = sequential_ids(facts, list(FACT_ORDER), "Fact_ID", bucketing)
         numbered = numbered.withColumn("Fact_ID", F.col("Fact_ID") + F.lit(fact_offset))
         self._write("facts", run, numbered.select(*FACT_COLUMNS))
-        written = self.spark.read.parquet(self._path("facts", f"{RUN_COL}={run}"))
-        last_fact_id = written.agg(F.max("Fact_ID")).first()[0] or fact_offset
+        last_fact_id = self._written("facts", run).agg(F.max("Fact_ID")).first()[0] or fact_offset
 
-        commit = fresh.agg(F.max("received_at").alias("high_mark")).withColumn(
+        commit = staged.agg(F.max("received_at").alias("high_mark")).withColumn(
             "last_fact_id", F.lit(last_fact_id).cast("long"))
         commit.write.mode("overwrite").parquet(self._path("runs", f"{RUN_COL}={run}"))
         return run

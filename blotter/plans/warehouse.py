@@ -109,10 +109,11 @@ def stage(
     order_col: str = "row_seq",
     first_year: int = DEFAULT_FIRST_YEAR,
     last_year: int = DEFAULT_LAST_YEAR,
+    also: tuple[str, ...] = (),
 ) -> DataFrame:
     """Derive every warehouse attribute of each record in one projection.
 
-    ``_ord`` is the input order that numbers members and facts.
+    ``_ord`` is the input order that numbers members and facts.  Columns named in ``also`` are carried along.
     """
     return incidents.select(
         F.col(order_col).cast("long").alias("_ord"),
@@ -127,6 +128,7 @@ def stage(
         "weapon_used_cd", "weapon_desc",
         "status", "status_desc",
         street_name("location").alias("street"),
+        *also,
     )
 
 
