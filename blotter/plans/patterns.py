@@ -23,13 +23,17 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_incidents(read_table(spark, data_dir, "incident_reports"))
 
 
-def located(incidents: DataFrame) -> DataFrame:
-    """Incidents with a day of occurrence and a place: adds ``day`` (days since 1970), ``x`` and ``y``."""
+def placed(incidents: DataFrame) -> DataFrame:
+    """Add ``day`` of occurrence (days since 1970), and ``x`` and ``y``, both null without a place."""
     finite = [~F.isnan(c) & (F.abs(c) != float("inf")) for c in ("lat", "lon")]
-    placed = incidents.where(finite[0] & finite[1] & ((F.col("lat") != 0) | (F.col("lon") != 0)))
-    units = [F.round(F.col(c) * UNITS_PER_DEGREE).cast("long") for c in ("lat", "lon")]
-    return placed.withColumn("day", F.unix_date(parse_incident_date("date_occ"))).where("day is not null").withColumns(
-        {"x": units[0], "y": units[1]})
+    known = finite[0] & finite[1] & ((F.col("lat") != 0) | (F.col("lon") != 0))
+    units = [F.when(known, F.round(F.col(c) * UNITS_PER_DEGREE).cast("long")) for c in ("lat", "lon")]
+    return incidents.withColumns({"day": F.unix_date(parse_incident_date("date_occ")), "x": units[0], "y": units[1]})
+
+
+def located(incidents: DataFrame) -> DataFrame:
+    """Incidents with a day of occurrence and a place, as ``placed`` adds them."""
+    return placed(incidents).where("day is not null and x is not null")
 
 
 def _cells(low: Column, high: Column, width: int) -> Column:
@@ -81,7 +85,7 @@ def near_repeat_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def method_codes(mocodes: Column | str) -> Column:
     """The different codes of a list separated by white space, in order."""
     text = F.col(mocodes) if isinstance(mocodes, str) else mocodes
-    return F.array_sort(F.array_distinct(F.filter(F.split(text, WHITESPACE_RUN_PATTERN), lambda code: code != "")))
+    return F.sort_array(F.array_distinct(F.filter(F.split(text, WHITESPACE_RUN_PATTERN), lambda code: code != "")))
 
 
 def method_code_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,10 @@
 import random
 
 from blotter.operators.components import connected
+from blotter.plans import series as series_plan
 from blotter.plans.patterns import located
 from blotter.plans.series import series
+from blotter.session import materialize
 from incidents import incidents
 
 
@@ -51,3 +53,18 @@ def test_series_link_close_incidents_with_two_methods_in_common(spark):
     assert len(got) == len(want) > 60
     assert {r.dr_no: r.series_id for r in got} == want
     assert all(r.incidents == sum(root == r.series_id for root in want.values()) and r.first_day <= r.last_day for r in got)
+
+
+def test_stored_rows_do_not_grow_with_the_number_of_methods(spark, monkeypatch):
+    stored = []
+
+    def counted(df):
+        kept = materialize(df)
+        stored.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(series_plan, "materialize", counted)
+    methods = " ".join(f"{code:04d}" for code in range(12))
+    rows = [{"dr_no": i, "lat": 1.0, "lon": 1.0, "mocodes": methods} for i in range(30)]
+    assert {(r.series_id, r.incidents) for r in series(located(incidents(spark, rows))).collect()} == {(0, 30)}
+    assert max(stored) <= len(rows)
