@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blotter.session import materialize
+from blotter.session import materialize, shuffle_partitions
 
 PART_COL = "_part"
 SLOT_COL = "_slot"
@@ -40,6 +40,15 @@ def bucket_of(key_cols: list[str], buckets: int) -> Column:
     return F.pmod(F.hash(*[F.col(c) for c in key_cols]), F.lit(buckets)).cast("int")
 
 
+def dealt_by(rows: DataFrame, column: str) -> DataFrame:
+    """Deal ``rows`` out by a column to as many tasks as the session names.
+
+    Without the number, Spark puts partitions together until a task reads tens of
+    megabytes, and a few tasks would write all folders of a narrow table.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), column)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True if a Spark job has written the folder ``path`` to its end."""
     marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
@@ -166,7 +175,7 @@ class KeyedTable:
                 touched.select(F.col(PART_COL).alias("_name")), F.col(PART_COL).eqNullSafe(F.col("_name")), "left_anti")
             record = untouched.unionByName(_in_free_slot(touched, slots))
         (
-            placed.repartition(PART_COL)
+            dealt_by(placed, PART_COL)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(SLOT_COL, PART_COL)
@@ -205,7 +214,7 @@ class KeyedTable:
         touched = self._listed(incoming.select(PART_COL).distinct())
         stored = self.read_partitions(touched).withColumn(INCOMING_COL, F.lit(False))
         combined = stored.unionByName(incoming.withColumn(INCOMING_COL, F.lit(True)))
-        resolved = resolve(combined.repartition(PART_COL))
+        resolved = resolve(dealt_by(combined, PART_COL))
         if PART_COL not in resolved.columns:
             resolved = resolved.withColumn(PART_COL, self.partition_value())
         written = self.overwrite_partitions(resolved, touched)

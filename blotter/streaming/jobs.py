@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter.operators.upsert import INCOMING_COL, PART_COL, KeyedTable, bucket_of
+from blotter.operators.upsert import INCOMING_COL, PART_COL, KeyedTable, bucket_of, dealt_by
 from blotter.operators.versions import latest_per_key
 from blotter.plans.status import PRESENT_STATUS_COLUMNS, latest_stored, present_status
 from blotter.schema import INCIDENT_SCHEMA
@@ -237,7 +237,7 @@ def area_day_batch_writer(root: str):
         # The merge hands back every distinct delivery of the touched days.
         _, deliveries = seen.merge_rows(rows, _distinct_deliveries)
         recounted = (
-            deliveries
+            dealt_by(deliveries, "day")
             .groupBy("area", "day")
             .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("dr_no").alias("incidents"))
         )

@@ -124,3 +124,13 @@ def test_merged_rows_move_once(spark, scratch_dir, monkeypatch):
     assert sorted(map(tuple, table.read().collect())) == sorted(map(tuple, current_incidents(rows).collect()))
     dealt = rows.withColumn(upsert.PART_COL, table.partition_value()).repartition(upsert.PART_COL)
     assert latest_stored(dealt)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_small_merges_are_written_by_many_tasks(spark, scratch_dir):
+    from blotter.plans.status import latest_stored
+
+    rows = incidents(spark, [{"dr_no": i, "row_seq": i} for i in range(200)])
+    table = KeyedTable(spark, f"{scratch_dir}/spread", ["dr_no"], rows.schema, buckets=64)
+    table.merge(rows, latest_stored)
+    tasks = {path.rsplit("/", 1)[1].split("-")[1] for path in table.read().inputFiles()}
+    assert len(tasks) > 4
