full_csv_export: coordinates are written from their usual text

Symptom: writing the files took most of the CPU time of the export, far more than reading and sorting the incidents.
Evidence: with 1.74 million deliveries the stage that writes the files took 126 of 151 CPU seconds; each coordinate was formatted and parsed again and again within one expression.
Fix: a decimal of up to 15 digits without an exponent is already the shortest text, so it is taken as it is; longer ones are worked out as before.
Effect: at 1 GB of input CPU 2401 -> 1261 s, shuffle 3.41 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 5.05 GB, longest task 34 -> 27 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 14600 -> 6160 s, shuffle 20.48 -> 20.48 GB, spill 16.96 -> 16.96 GB, read 30.34 -> 30.34 GB, longest task 72 -> 42 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2467 -> 1160 s, shuffle 3.41 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 5.04 GB, longest task 34 -> 23 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -31,6 +31,9 @@ def integer_field(value: Column, digits: int = 0) -> Column:
 def decimal_field(value: Column) -> Column:
     """The shortest decimal without exponent that reads back as an equal double; null if not finite."""
     size = F.abs(value)
+    text = size.cast("string")
+    # No other decimal of up to 15 digits reads back as the same double, so this text is the shortest.
+    short = (F.length(text) <= 16) & ~text.contains("E")
     # 15 to 17 digits tell doubles apart; the fewest that do so are taken.
     forms = [F.format_string(f"%.{n}e", size) for n in (14, 15, 16)]
     shortest = F.coalesce(*[F.when(f.try_cast("double") == size, f) for f in forms])
@@ -39,7 +42,7 @@ def decimal_field(value: Column) -> Column:
     padded = F.concat(digits, F.repeat(F.lit("0"), power + 1 - F.length(digits)))
     plain = F.when(power < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)).otherwise(
         F.concat(F.substr(padded, F.lit(1), power + 1), F.lit("."), F.substr(padded, power + 2)))
-    bare = F.regexp_replace(plain, r"\.?0*$", "")
+    bare = F.regexp_replace(F.when(short, text).otherwise(plain), r"\.?0*$", "")
     return F.when(size < float("inf"), F.concat(F.when(value < 0, "-").otherwise(""), bare))
 
 

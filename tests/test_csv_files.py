@@ -1,6 +1,7 @@
 """Incidents written as CSV files and read back.  All values are made up."""
 
 import os
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -21,6 +22,14 @@ def test_decimals_are_short_plain_and_exact(spark):
     assert [r.text for r in rows if values.get(r.v, "") is not None] == [t for t in values.values() if t is not None]
 
 
+def test_decimals_of_any_length_are_the_shortest(spark):
+    values = [0.001, 0.00099, 9999999.0, 1e7, 0.1234567890123, 0.12345678901234, 12.3456789012345, 12.34567890123456, -118.24370000000001, 1e-300]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", decimal_field(F.col("v")).alias("text")).collect()
+    assert [r.text for r in rows] == [f"{Decimal(repr(v)).normalize():f}" for v in values]
+    usual = spark.createDataFrame([(45.114,), (None,)], "v double").select(decimal_field(F.col("v")).alias("text"))
+    assert [r.text for r in usual.collect()] == ["45.114", None]
+
+
 def test_files_give_back_every_incident(spark, tmp_path):
     path = str(tmp_path / "export")
     rows = [
