@@ -18,6 +18,7 @@ from blotter.plans.loading import publish_warehouse, warehouse_target
 from blotter.plans.members import MEMBER_VALUES, joined_members
 from blotter.plans.status import distinct_updates, present_status
 from blotter.plans.warehouse import TABLE_ORDER, Warehouse, build_warehouse
+from blotter.schema import IGNORED_COLUMNS
 from blotter.session import materialize, read_table
 
 # What each code determines.
@@ -51,7 +52,8 @@ def conformed_incidents(incidents: DataFrame, updates: DataFrame) -> DataFrame:
 
 def publish_conformed(incidents: DataFrame, updates: DataFrame, target) -> Warehouse:
     """Build the warehouse of conformed incidents, replace its ten tables at ``target`` and audit them."""
-    wh = build_warehouse(conformed_incidents(incidents, updates))
+    # Columns that the warehouse has no use for are left out before incidents are shuffled.
+    wh = build_warehouse(conformed_incidents(incidents.drop(*IGNORED_COLUMNS), updates))
     publish_warehouse(wh, target)
     published = Warehouse({name: target.read(incidents.sparkSession, name) for name in TABLE_ORDER}, wh.dimensions)
     failed = audit_warehouse(published).where("not passed").count()

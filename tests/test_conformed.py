@@ -2,7 +2,11 @@
 
 import datetime as dt
 
+import pytest
+
+from blotter.plans import conformed
 from blotter.plans.conformed import conformed_warehouse_publish
+from blotter.schema import IGNORED_COLUMNS
 from incidents import incidents, write_tables
 
 
@@ -26,3 +30,17 @@ def test_each_incident_counts_once_with_usual_descriptions(spark, scratch_dir):
         ("AA", "Adult Arrest"), ("IC", "Under way"), ("IC", "Under way")]
     assert found[2].Weapon_Desc is None and found[3].Premis_Desc is None and found[1].Premis_Desc == "STREET"
     assert run() == found
+
+
+def test_columns_without_use_are_left_out_before_the_latest_version_is_chosen(spark, monkeypatch):
+    class Chosen(Exception):
+        pass
+
+    def choose(rows):
+        raise Chosen(*rows.columns)
+
+    monkeypatch.setattr(conformed, "current_incidents", choose)
+    with pytest.raises(Chosen) as chosen:
+        conformed.publish_conformed(incidents(spark, [{}]), None, None)
+    assert {"dr_no", "received_at", "row_seq"} <= set(chosen.value.args)
+    assert not set(IGNORED_COLUMNS) & set(chosen.value.args)
