@@ -107,9 +107,9 @@ def weighted_positions(
         # Inclusive running total; the row's own weight is subtracted below.
         within = bucketed.withColumn("_run", F.sum("_w").over(earlier)).withColumn("_own", F.col("_w"))
 
-    # Bucket totals come from the windowed rows, which are already
-    # partitioned by bucket: no extra pass over the input is planned.
-    sizes = within.groupBy(*groups, "_bucket").agg(F.max("_run").alias("_size"))
+    # Bucket totals are summed where the rows lie, so only one row per bucket
+    # and task moves; totals of the windowed rows would shuffle every row again.
+    sizes = bucketed.groupBy(*groups, "_bucket").agg(F.sum("_w").alias("_size"))
     before = (
         Window.partitionBy(*groups)
         .orderBy("_bucket")

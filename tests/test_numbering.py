@@ -50,6 +50,22 @@ def test_weighted_positions_count_weight_before_each_row(spark):
         total += w
 
 
+def test_bucket_totals_need_no_second_shuffle_of_the_rows(spark):
+    df = spark.range(200).select(F.col("id").alias("o"), (F.col("id") % 4).alias("w"))
+    b = Bucketing.for_range(0, 199, 200, min_buckets=6)
+    for shared_ties in (False, True):
+        out = weighted_positions(df, ["o"], "w", "pos", b, shared_ties=shared_ties)
+        plan = out._jdf.queryExecution().optimizedPlan().toString()
+        assert sum("Window [sum(_w#" in line for line in plan.splitlines()) == 1 + shared_ties
+
+
+def test_missing_order_values_and_weights_keep_their_place(spark):
+    df = spark.createDataFrame([(None, 2), (1, None), (2, 3), (50, 1), (99, 4)], "o long, w long").repartition(3)
+    b = Bucketing.for_range(1, 99, 5, min_buckets=4)
+    got = {r.o: r.pos for r in weighted_positions(df, ["o"], "w", "pos", b).collect()}
+    assert got == {None: 0, 1: None, 2: 2, 50: 5, 99: 6}
+
+
 def test_shared_ties_give_tied_rows_one_position(spark):
     # Order value 5 appears three times, 9 twice; the rest once.
     rows = [(o, 2) for o in [1, 5, 5, 5, 7, 9, 9, 12]]
