@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,8 +106,15 @@ class IncrementalWarehouse:
             return self.spark.createDataFrame([], schema)
         return df.select(*FACT_COLUMNS)
 
-    def _write(self, name: str, run: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self._path(name, f"{RUN_COL}={run}"))
+    def _write(self, name: str, run: int, df: DataFrame, key: str) -> tuple[int, int]:
+        """Write one run's rows; returns how many they are and their highest ``key`` (0 without rows).
+
+        Both are taken while the rows are written, so that nothing is read back to measure it.
+        """
+        written = Observation()
+        measured = df.observe(written, F.count(F.lit(1)).alias("rows"), F.max(key).alias("last"))
+        measured.write.mode("overwrite").parquet(self._path(name, f"{RUN_COL}={run}"))
+        return written.get["rows"], written.get["last"] or 0
 
     def _written(self, name: str, run: int) -> DataFrame:
         return self.spark.read.parquet(self._path(name, f"{RUN_COL}={run}"))
@@ -122,7 +129,7 @@ class IncrementalWarehouse:
             return last
         bucketing = bucketing_for(staged, "_ord", min_buckets=shuffle_partitions(spark))
 
-        members, new_members, old_max = {}, {}, {}
+        members, new_members, old_max, new_sizes = {}, {}, {}, {}
         first_seen = first_seen_members(staged, list(EXTRACTED))
         for spec in EXTRACTED:
             existing = self.members(spec, last)
@@ -130,23 +137,24 @@ class IncrementalWarehouse:
                 existing.agg(F.max(spec.key)).first()[0] or 0
             )
             added = self._new_members(first_seen[spec.table], spec, existing, old_max[spec.table], bucketing)
-            self._write(f"dims/{spec.table}", run, added)
+            new_sizes[spec.table], _ = self._write(f"dims/{spec.table}", run, added, spec.key)
             added = self._written(f"dims/{spec.table}", run)
             new_members[spec.table] = added
             members[spec.table] = added if existing is None else existing.unionByName(added)
 
-        sizes = {name: df.count() for name, df in members.items()}
+        # Members are numbered without gaps, so the highest earlier id counts the earlier ones.
+        sizes = {name: old_max[name] + new_sizes[name] for name in members}
         kept = in_calendar(staged)
         for spec in (s for s in EXTRACTED if s not in CODE_ONLY):
             kept = attach_key(kept, members[spec.table], spec, sizes[spec.table])
-        self._write("kept", run, kept.select(*KEPT_COLUMNS))
+        self._write("kept", run, kept.select(*KEPT_COLUMNS), "_ord")
         kept = self._written("kept", run)
 
         facts = self._attach_codes(kept, members, sizes)
         earlier = self._committed("kept", None, last)
         # Earlier rows gain facts only from members new to a code-only
         # dimension; without any, the earlier kept rows are not read at all.
-        new_codes = {spec.table: new_members[spec.table].count() for spec in CODE_ONLY}
+        new_codes = {spec.table: new_sizes[spec.table] for spec in CODE_ONLY}
         if earlier is not None and any(new_codes.values()):
             late = self._late_fanout(earlier, members, new_members, new_codes, old_max, sizes)
             facts = materialize(facts.unionByName(late))
@@ -156,8 +164,8 @@ class IncrementalWarehouse:
         fact_offset = 0 if previous is None else (previous["last_fact_id"] or 0)
         numbered = sequential_ids(facts, list(FACT_ORDER), "Fact_ID", bucketing)
         numbered = numbered.withColumn("Fact_ID", F.col("Fact_ID") + F.lit(fact_offset))
-        self._write("facts", run, numbered.select(*FACT_COLUMNS))
-        last_fact_id = self._written("facts", run).agg(F.max("Fact_ID")).first()[0] or fact_offset
+        _, highest = self._write("facts", run, numbered.select(*FACT_COLUMNS), "Fact_ID")
+        last_fact_id = highest or fact_offset
 
         commit = staged.agg(F.max("received_at").alias("high_mark")).withColumn(
             "last_fact_id", F.lit(last_fact_id).cast("long"))

@@ -67,3 +67,17 @@ def test_high_mark_ignores_the_machine_time_zone(spark, scratch_dir, monkeypatch
         finally:
             monkeypatch.undo()
             time.tzset()
+
+
+def test_written_rows_are_measured_without_reading_them(spark, scratch_dir, monkeypatch):
+    read = []
+    written = IncrementalWarehouse._written
+    monkeypatch.setattr(IncrementalWarehouse, "_written", lambda self, name, run: read.append(name) or written(self, name, run))
+    wh = IncrementalWarehouse(spark, f"{scratch_dir}/inc")
+    outside = {"row_seq": 1, "date_rptd": "01/02/2031 12:00:00 AM", "received_at": _day(1)}
+    assert wh.refresh(incidents(spark, [outside])) == 1  # a member of each dimension and no fact
+    assert wh.facts().count() == 0 and wh._last_entry()["last_fact_id"] == 0
+    later = [{"row_seq": n, "dr_no": n, "received_at": _day(2)} for n in (2, 3)]
+    assert wh.refresh(incidents(spark, [outside, *later])) == 2
+    assert wh._last_entry()["last_fact_id"] == 2
+    assert "facts" not in read
